@@ -43,3 +43,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers ``N`` of the complete ``version=N`` folders under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            number = int(name.split("=", 1)[1])
+            if is_saved(spark, f"{path.rstrip('/')}/{name}"):
+                found.append(number)
+    return sorted(found)
