@@ -52,5 +52,5 @@ def grouped_rating_summary(members: DataFrame, review: DataFrame, group: str,
         F.count(key).alias("n_products"),
         F.coalesce(F.sum("n_reviews"), F.lit(0)).cast("long").alias("n_reviews"),
         F.coalesce(F.sum("n_rated"), F.lit(0)).cast("long").alias("n_rated"),
-        (F.sum("rating_sum") / F.sum("n_rated")).alias("mean_rating"),
+        F.try_divide(F.sum("rating_sum"), F.sum("n_rated")).alias("mean_rating"),
     )
