@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import read_report, save_report, write_table
+from shelfwise.sources.sinks import read_report, save_report, write_version
 
 
 def saved_report(spark: SparkSession, data_dir: str, name: str, report: DataFrame,
                  job: str = "reports") -> DataFrame:
     """Save a one-record report under ``name`` and return the saved record."""
     path = f"{run_folder(spark, job, data_dir)}/{name}"
-    save_report(report, path)
+    save_report(spark, report, path)
     return read_report(spark, path)
 
 
 def saved_table(spark: SparkSession, data_dir: str, name: str, table: DataFrame,
                 job: str = "tables", partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``table`` under ``name`` (replacing an earlier write) and return it
-    as stored."""
+    """Write ``table`` as a new version under ``name`` and return it as stored."""
     path = f"{run_folder(spark, job, data_dir)}/{name}"
-    write_table(table, path, partition_by=partition_by)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(spark, table, path, partition_by=partition_by))

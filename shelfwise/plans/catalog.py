@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import dedup, profile, validation
 from shelfwise.plans._io import saved_table
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import committed_versions, write_table
+from shelfwise.sources.sinks import latest_version, write_version
 from shelfwise.sources.tables import read_table
 
 
@@ -48,9 +48,11 @@ def product_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table, which is returned."""
     tagged = validation.tag(read_table(spark, data_dir, "product"), validation.product_rules())
     folder = run_folder(spark, "validation", data_dir)
-    write_table(tagged.where(F.col("reason").isNull()).drop("reason"), f"{folder}/product_clean")
-    write_table(tagged.where(F.col("reason").isNotNull()), f"{folder}/product_quarantine")
-    return spark.read.parquet(f"{folder}/product_quarantine").select("asin", "price", "reason")
+    write_version(spark, tagged.where(F.col("reason").isNull()).drop("reason"),
+                  f"{folder}/product_clean")
+    quarantine = write_version(spark, tagged.where(F.col("reason").isNotNull()),
+                               f"{folder}/product_quarantine")
+    return spark.read.parquet(quarantine).select("asin", "price", "reason")
 
 
 def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +68,10 @@ def merge_products(spark: SparkSession, table_path: str, incoming: DataFrame) ->
     the table. Rows are picked deterministically, so merging the same rows
     again yields the same table.
     """
-    versions = committed_versions(spark, table_path)
-    current = spark.read.parquet(f"{table_path}/version={versions[-1]}") if versions else None
-    if current is not None:
-        current = current.select(*incoming.columns)
+    latest = latest_version(spark, table_path)
+    current = spark.read.parquet(latest).select(*incoming.columns) if latest else None
     merged = dedup.upsert(current, incoming, "asin")
-    nxt = (versions[-1] + 1) if versions else 1
-    write_table(merged, f"{table_path}/version={nxt}")
-    return spark.read.parquet(f"{table_path}/version={nxt}").select(*incoming.columns)
+    return spark.read.parquet(write_version(spark, merged, table_path)).select(*incoming.columns)
 
 
 def catalog_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import encode
 from shelfwise.plans._io import saved_report
 from shelfwise.session import run_folder
+from shelfwise.sources.sinks import save_model
 from shelfwise.sources.tables import read_table
 
 PCA_K = 15
@@ -33,7 +34,7 @@ def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_category_encoding(spark: SparkSession, data_dir: str, k: int = PCA_K) -> PipelineModel:
     """Fit index, one-hot and PCA stages and save the fitted pipeline."""
     model = encode.fit_encoding(_processed(spark, data_dir), "category", k)
-    model.write().overwrite().save(f"{run_folder(spark, 'models', data_dir)}/category_encoding")
+    save_model(spark, model, f"{run_folder(spark, 'models', data_dir)}/category_encoding")
     return model
 
 

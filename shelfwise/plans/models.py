@@ -10,7 +10,7 @@ from pyspark.storagelevel import StorageLevel
 from shelfwise.operators import regression, validation
 from shelfwise.plans._io import saved_report
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import write_table
+from shelfwise.sources.sinks import save_model, write_version
 from shelfwise.sources.tables import read_table
 
 DEPTHS = (5, 7, 9, 12)
@@ -58,8 +58,7 @@ def feature_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     written to a quarantine table, which is returned."""
     failures = validation.feature_table_failures(_train(spark, data_dir), _test(spark, data_dir))
     path = f"{run_folder(spark, 'validation', data_dir)}/feature_quarantine"
-    write_table(failures, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(spark, failures, path))
 
 
 def checked_training_rows(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def _tree_on_all(spark: SparkSession, data_dir: str, depth: int = 5):
 
 def tree_regression_report_of(spark: SparkSession, data_dir: str, depth: int = 5) -> DataFrame:
     model = _tree_on_all(spark, data_dir, depth)
-    model.write().overwrite().save(f"{run_folder(spark, 'models', data_dir)}/tree_depth_{depth}")
+    save_model(spark, model, f"{run_folder(spark, 'models', data_dir)}/tree_depth_{depth}")
     scored = model.transform(regression.as_vectors(_test(spark, data_dir)))
     return scored.agg(regression.rmse().alias("test_rmse"))
 
@@ -115,7 +114,7 @@ def tree_tuning_report_of(spark: SparkSession, data_dir: str, depths=DEPTHS) ->
         model = regression.fit_tree(split, best)
     finally:
         split.unpersist()
-    model.write().overwrite().save(f"{run_folder(spark, 'models', data_dir)}/tree_tuned")
+    save_model(spark, model, f"{run_folder(spark, 'models', data_dir)}/tree_tuned")
     scored = model.transform(regression.as_vectors(_test(spark, data_dir)))
     test_rmse = scored.agg(regression.rmse().alias("test_rmse"))
     rows = spark.createDataFrame(

@@ -18,7 +18,7 @@ from shelfwise.functions.nested import first_nested
 from shelfwise.functions.text import word_count
 from shelfwise.operators import dedup, profile, ratings, reviews, sketches, validation
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import write_table
+from shelfwise.sources.sinks import write_version
 from shelfwise.sources.tables import read_table
 
 VALID_RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
@@ -192,18 +192,21 @@ def review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     is returned."""
     tagged = validation.tag(_review(spark, data_dir), validation.review_rules())
     folder = run_folder(spark, "validation", data_dir)
-    write_table(tagged.where(F.col("reason").isNull()).drop("reason"), f"{folder}/review_clean")
-    write_table(tagged.where(F.col("reason").isNotNull()), f"{folder}/review_quarantine")
-    return spark.read.parquet(f"{folder}/review_quarantine")
+    write_version(spark, tagged.where(F.col("reason").isNull()).drop("reason"),
+                  f"{folder}/review_clean")
+    quarantine = write_version(spark, tagged.where(F.col("reason").isNotNull()),
+                               f"{folder}/review_quarantine")
+    return spark.read.parquet(quarantine)
 
 
 def review_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every review under a folder per UTC review year (replacing an
-    earlier store) and report the stored rows per year."""
+    """Store every review under a folder per UTC review year and report the
+    stored rows per year. A rerun writes a new complete version of the store,
+    which replaces the earlier one as the current store."""
     path = f"{run_folder(spark, 'store', data_dir)}/review_by_year"
     rows = _review(spark, data_dir).withColumn("year", F.year(utc_date("unixReviewTime")))
-    write_table(rows, path, partition_by=["year"])
-    return spark.read.parquet(path).groupBy(F.col("year").cast("int").alias("year")).agg(
+    stored = write_version(spark, rows, path, partition_by=["year"])
+    return spark.read.parquet(stored).groupBy(F.col("year").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("n_rows"))
 
 

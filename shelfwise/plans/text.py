@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from shelfwise.operators import text
 from shelfwise.plans._io import saved_report
 from shelfwise.session import run_folder
+from shelfwise.sources.sinks import save_model
 from shelfwise.sources.tables import read_table
 
 MIN_COUNT = 100
@@ -43,7 +44,7 @@ def train_word_vectors(spark: SparkSession, data_dir: str, min_count: int = MIN_
     if text.vocabulary(tokens, "titleArray", min_count).limit(1).count() == 0:
         return None
     model = text.fit_word_vectors(tokens, "titleArray", min_count=min_count, partitions=partitions)
-    model.write().overwrite().save(f"{run_folder(spark, 'models', data_dir)}/title_word2vec")
+    save_model(spark, model, f"{run_folder(spark, 'models', data_dir)}/title_word2vec")
     return model
 
 

@@ -1,8 +1,10 @@
 """Writers for reports and tables.
 
-A report is one record saved as Parquet under its own folder. Spark's file
-committer writes ``_SUCCESS`` only after every file is in place, so a report
-folder either carries that marker (fully saved) or is treated as absent.
+Results are written as numbered versions (``version=N``) below their folder
+and never overwritten in place. Spark's file committer writes ``_SUCCESS``
+only after every file is in place, so a version either carries that marker
+(fully saved) or is ignored; the newest complete version is the result. A
+report is one record saved this way.
 """
 
 from __future__ import annotations
@@ -23,17 +25,30 @@ def is_saved(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def save_report(report: DataFrame, path: str) -> None:
-    """Save a one-record report at ``path``, replacing an earlier save."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def save_report(spark: SparkSession, report: DataFrame, path: str) -> str:
+    """Save a one-record report as a new version under ``path``."""
+    return write_version(spark, report, path, one_file=True)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The newest complete save of the report at ``path``."""
+    latest = latest_version(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no complete report under {path}")
+    return spark.read.parquet(latest)
+
+
+def report_saved(spark: SparkSession, path: str) -> bool:
+    return latest_version(spark, path) is not None
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write ``df`` as a Parquet table; partitioned writes are rebalanced first
     so that one large partition value is split over several tasks and files."""
     writer_df = df
@@ -45,16 +60,61 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers ``N`` of the complete ``version=N`` folders under ``path``."""
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            number = int(name.split("=", 1)[1])
-            if is_saved(spark, f"{path.rstrip('/')}/{name}"):
-                found.append(number)
+        if status.isDirectory() and name.startswith(prefix + "="):
+            found.append((int(name.split("=", 1)[1]), f"{path.rstrip('/')}/{name}"))
     return sorted(found)
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers ``N`` of the complete ``version=N`` folders under ``path``."""
+    return [n for n, p in _numbered_dirs(spark, path, "version") if is_saved(spark, p)]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version under ``path``, or None."""
+    done = [p for n, p in _numbered_dirs(spark, path, "version") if is_saved(spark, p)]
+    return done[-1] if done else None
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str,
+                  partition_by: list[str] | None = None, one_file: bool = False) -> str:
+    """Write ``df`` as a new ``version=N`` folder under ``path`` and return it.
+
+    Nothing is ever deleted: an interrupted write leaves a folder without its
+    ``_SUCCESS`` marker, which readers skip, and the next write takes a higher
+    number.
+    """
+    taken = _numbered_dirs(spark, path, "version")
+    target = f"{path.rstrip('/')}/version={(taken[-1][0] + 1) if taken else 1}"
+    write_table(df.coalesce(1) if one_file else df, target, partition_by=partition_by,
+                mode="errorifexists")
+    return target
+
+
+def committed_attempts(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """For every ``<prefix>=N`` folder under ``path``, the first complete
+    ``attempt=*`` folder inside it."""
+    chosen = []
+    for _, folder in _numbered_dirs(spark, path, prefix):
+        fs, hpath = _fs_and_path(spark, folder)
+        names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+        for name in names:
+            if name.startswith("attempt=") and is_saved(spark, f"{folder}/{name}"):
+                chosen.append(f"{folder}/{name}")
+                break
+    return chosen
+
+
+def save_model(spark: SparkSession, model, path: str) -> str:
+    """Save a fitted MLlib model as a new ``version=N`` folder under ``path``."""
+    taken = _numbered_dirs(spark, path, "version")
+    target = f"{path.rstrip('/')}/version={(taken[-1][0] + 1) if taken else 1}"
+    model.save(target)
+    return target
