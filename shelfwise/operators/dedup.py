@@ -36,11 +36,15 @@ def restore_row(df: DataFrame, struct_col: str, schema: T.StructType) -> DataFra
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Keys held by at least two rows: row count and count of distinct rows."""
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(comparable_row(df)).alias("n_distinct"),
-    ).where(F.col("n_rows") >= 2)
+    """Keys held by at least two rows: row count and count of distinct rows.
+
+    Only the key column is shuffled for all rows; whole rows (with long texts)
+    are shuffled only for keys that repeat, found by a semi-join.
+    """
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
+    rows = df.join(repeated.select(key), key, "left_semi")
+    distinct = rows.groupBy(key).agg(F.count_distinct(comparable_row(df)).alias("n_distinct"))
+    return repeated.join(distinct, key, "inner").select(key, "n_rows", "n_distinct")
 
 
 def repeated_rows(df: DataFrame, cheap_key: list[str]) -> DataFrame:

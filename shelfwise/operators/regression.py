@@ -7,6 +7,8 @@ level from per-partition histograms); scoring and RMSE are lazy expressions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
@@ -53,14 +55,27 @@ def rmse(label: str = "overall", prediction: str = "prediction") -> Column:
 
 
 def search_depth(fit_rows: DataFrame, valid_rows: DataFrame, depths=(5, 7, 9, 12),
-                 seed: int = 42, label: str = "overall") -> list[tuple[int, float]]:
-    """Validation RMSE for each depth, fitted in one pass over the parameter maps."""
+                 seed: int = 42, label: str = "overall",
+                 parallelism: int | None = None) -> list[tuple[int, float]]:
+    """Validation RMSE for each depth.
+
+    The candidate trees are independent, so up to ``parallelism`` of them (all
+    by default) are fitted and scored as concurrent Spark jobs from a thread
+    pool over ``fitMultiple``'s iterator; results do not depend on the order
+    in which they finish.
+    """
     est = tree_estimator(depths[0], seed, label)
     maps = [{est.maxDepth: d} for d in depths]
-    scores: dict[int, float] = {}
-    for index, model in est.fitMultiple(fit_rows, maps):
+    fits = est.fitMultiple(fit_rows, maps)
+
+    def fit_and_score(_):
+        index, model = next(fits)
         value = model.transform(valid_rows).agg(rmse(label).alias("r")).first()["r"]
-        scores[index] = float(value) if value is not None else float("nan")
+        return index, float(value) if value is not None else float("nan")
+
+    workers = parallelism or len(depths)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        scores = dict(pool.map(fit_and_score, range(len(depths))))
     return [(d, scores[i]) for i, d in enumerate(depths)]
 
 

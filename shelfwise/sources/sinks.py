@@ -10,6 +10,7 @@ report is one record saved this way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -30,17 +31,22 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def save_report(spark: SparkSession, report: DataFrame, path: str) -> str:
-    """Save a one-record report as a new version under ``path``."""
-    return write_version(spark, report, path, one_file=True)
+def save_report(spark: SparkSession, report: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Save a one-record report as a new version under ``path`` (Parquet or JSON)."""
+    return write_version(spark, report, path, one_file=True, fmt=fmt)
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete save of the report at ``path``."""
+def read_report(spark: SparkSession, path: str, fmt: str = "parquet",
+                schema: T.StructType | None = None) -> DataFrame:
+    """The newest complete save of the report at ``path``. JSON reports are read
+    with ``schema`` so that they come back with the types they were saved with."""
     latest = latest_version(spark, path)
     if latest is None:
         raise FileNotFoundError(f"no complete report under {path}")
-    return spark.read.parquet(latest)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(latest)
 
 
 def report_saved(spark: SparkSession, path: str) -> bool:
@@ -48,7 +54,7 @@ def report_saved(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> None:
+                mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """Write ``df`` as a Parquet table; partitioned writes are rebalanced first
     so that one large partition value is split over several tasks and files."""
     writer_df = df
@@ -57,7 +63,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
 
 
 def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
@@ -84,7 +90,8 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 
 def write_version(spark: SparkSession, df: DataFrame, path: str,
-                  partition_by: list[str] | None = None, one_file: bool = False) -> str:
+                  partition_by: list[str] | None = None, one_file: bool = False,
+                  fmt: str = "parquet") -> str:
     """Write ``df`` as a new ``version=N`` folder under ``path`` and return it.
 
     Nothing is ever deleted: an interrupted write leaves a folder without its
@@ -94,7 +101,7 @@ def write_version(spark: SparkSession, df: DataFrame, path: str,
     taken = _numbered_dirs(spark, path, "version")
     target = f"{path.rstrip('/')}/version={(taken[-1][0] + 1) if taken else 1}"
     write_table(df.coalesce(1) if one_file else df, target, partition_by=partition_by,
-                mode="errorifexists")
+                mode="errorifexists", fmt=fmt)
     return target
 
 

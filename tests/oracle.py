@@ -10,6 +10,8 @@ from tests.conftest import duck_for
 def _norm(v):
     if v is None:
         return (0, "")
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, bool):
         return (1, str(v))
     if isinstance(v, (int, float)):
@@ -19,7 +21,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return (4, tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return (5, tuple((k, _norm(x)) for k, x in v.items()))
+        # Python dicts built from Spark maps do not keep the stored entry order.
+        return (5, tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=repr)))
     if hasattr(v, "asDict"):
         return (5, tuple((k, _norm(x)) for k, x in v.asDict().items()))
     return (6, str(v))

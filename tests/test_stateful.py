@@ -132,3 +132,22 @@ def test_stream_results_match_sql_after_two_batches(spark, sf001):
     for name in ("product", "product_processed", "ml_features_train", "ml_features_test", "embeddings"):
         shutil.copy(f"{sf001}/{name}.parquet", f"{duck_dir}/{name}.parquet")
     assert_matches(streams.rating_stats_stream(spark, folder), duck_dir, streams.RATING_STATS_STREAM_SQL)
+
+
+def test_cache_group_caches_only_the_active_phase(spark, sf001):
+    from shelfwise.sources.caching import cache_group
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("product", "review")}
+    tables["review"].persist()
+    cache_group(tables, {"product"})
+    assert tables["product"].is_cached and not tables["review"].is_cached
+    assert tables["product"].count() == spark.read.parquet(f"{sf001}/product.parquet").count()
+    tables["product"].unpersist()
+
+
+def test_json_report_round_trip(spark, sf001):
+    from shelfwise.plans import blocks
+    saved = blocks.write_report(spark, sf001).first().asDict()
+    direct = reports.rating_report(spark, sf001).first().asDict()
+    assert saved.keys() == direct.keys()
+    for k, v in direct.items():
+        assert saved[k] == pytest.approx(v)
