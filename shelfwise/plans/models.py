@@ -130,6 +130,25 @@ def tree_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_report(spark, data_dir, "task_8", tree_tuning_report_of(spark, data_dir))
 
 
+def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature position: Pearson correlation of the training feature with
+    the rating label, and the number of training rows; a first screen of which
+    features carry signal before trees are fitted."""
+    train = _train(spark, data_dir).select(
+        "overall", F.posexplode("features").alias("pos", "v"))
+    return train.groupBy(F.col("pos").cast("int").alias("pos")).agg(
+        F.corr("v", "overall").alias("correlation"), F.count(F.lit(1)).alias("n"))
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str, depth: int = 5) -> DataFrame:
+    """Per feature position: its importance in the depth-5 tree (share of the
+    total variance reduction of its splits; the shares sum to 1)."""
+    model = _tree_on_all(spark, data_dir, depth)
+    importance = model.featureImportances.toArray().tolist()
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(importance)],
+                                 "pos int, importance double")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 KEYED_TRAIN_VALID_SPLIT_SQL = """
@@ -172,3 +191,10 @@ tagged AS (
   FROM both_tables b CROSS JOIN w LEFT JOIN ids ON b.row_id = ids.row_id)
 SELECT source, row_id, reason FROM tagged WHERE reason IS NOT NULL
 """
+
+FEATURE_LABEL_CORRELATION_SQL = """
+SELECT CAST(pos - 1 AS INTEGER) AS pos, corr(v, overall) AS correlation, count(*) AS n
+FROM (SELECT overall, unnest(features) AS v, generate_subscripts(features, 1) AS pos
+      FROM ml_features_train) t
+GROUP BY pos
+"""

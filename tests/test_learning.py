@@ -120,3 +120,10 @@ def test_split_is_complete_and_repeatable(spark, sf001):
     assert a.count() == b.count() == a.select("row_id").distinct().count()
     assert a.exceptAll(b).count() == 0
     assert regression.choose_depth([(5, 0.5), (7, 0.4), (9, 0.4)]) == 7
+
+
+def test_feature_importance_is_a_distribution(spark, sf001):
+    rows = models.tree_feature_importance(spark, sf001).collect()
+    assert [r["pos"] for r in rows] == list(range(10))
+    assert all(r["importance"] >= 0 for r in rows)
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
