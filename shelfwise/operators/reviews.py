@@ -12,23 +12,35 @@ from shelfwise.functions.dates import utc_date
 def top_helpful(review: DataFrame, k: int = 3) -> DataFrame:
     """Per product, its ``k`` most helpful distinct reviews.
 
-    Order: helpful votes descending, total votes, review time and reviewer
-    ascending. Copies of one review collapse to one. A first ``dense_rank``
-    filter on the ordering keys keeps every row that can still be among the
-    top ``k`` distinct rows (copies share a dense rank); Spark applies that
-    filter on each partition before the shuffle, so a product holding a large
-    share of all reviews is cut down to a few rows per partition. Only the
-    survivors are deduplicated and ranked.
+    Order: helpful votes descending, then total votes, review time and reviewer
+    ascending. Copies of one review collapse to one, even when one review is
+    copied many times over:
+
+    1. Narrow tuples (product, ordering keys, 64-bit row hash) are made
+       distinct; the partial aggregation folds copies on each partition, so
+       only small rows are shuffled.
+    2. The best ``k`` tuples per product are kept; Spark applies that rank
+       filter on each partition before the shuffle.
+    3. Full rows of the kept tuples are fetched with a semi-join, deduplicated
+       (copies fold map-side again) and ranked.
+
+    A hash collision can only add a candidate row, never lose one, because the
+    final step compares whole rows.
     """
     h = F.col("helpful")
     rows = review.where(F.size(h) == 2).withColumn("helpful_votes", F.get(h, 0)).withColumn(
         "total_votes", F.get(h, 1))
+    rows = rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in review.columns]))
     keys = [F.col("helpful_votes").desc(), F.col("total_votes").asc(),
             F.col("unixReviewTime").asc(), F.col("reviewerID").asc()]
+    narrow = rows.select("asin", "helpful_votes", "total_votes", "unixReviewTime",
+                         "reviewerID", "_h").distinct()
+    best = narrow.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("asin").orderBy(*keys, F.col("_h")))
+    ).where(F.col("_rn") <= k).select("asin", "_h")
+    candidates = rows.join(best, ["asin", "_h"], "left_semi").drop("_h").dropDuplicates()
     by_product = Window.partitionBy("asin").orderBy(*keys)
-    survivors = rows.withColumn("_dr", F.dense_rank().over(by_product)).where(F.col("_dr") <= k)
-    distinct = survivors.drop("_dr").dropDuplicates()
-    ranked = distinct.withColumn("rank", F.row_number().over(by_product)).where(F.col("rank") <= k)
+    ranked = candidates.withColumn("rank", F.row_number().over(by_product)).where(F.col("rank") <= k)
     return ranked.select("asin", F.col("rank").cast("int").alias("rank"), "reviewerID",
                          "helpful_votes", "total_votes", "overall", "unixReviewTime")
 
