@@ -58,11 +58,17 @@ def encoding_pipeline(col: str = "category", k: int = 15) -> Pipeline:
 
 def fit_encoding(df: DataFrame, col: str = "category", k: int = 15) -> PipelineModel:
     """Fit the encoding pipeline (runs Spark jobs). Fails when there are fewer
-    than ``k`` distinct categories."""
-    n_cat = df.where(F.col(col).isNotNull()).select(col).distinct().count()
-    if n_cat < k:
-        raise ValueError(f"{n_cat} distinct categories, fewer than the {k} components asked for")
-    return encoding_pipeline(col, k).fit(df)
+    than ``k`` distinct categories: the indexer is fitted first and its label
+    list gives the one-hot width before any projection is attempted."""
+    indexer, encoder, pca = encoding_pipeline(col, k).getStages()
+    index_model = indexer.fit(df)
+    if len(index_model.labels) < k:
+        raise ValueError(f"{len(index_model.labels)} distinct categories, fewer than the "
+                         f"{k} components asked for")
+    indexed = index_model.transform(df)
+    encoder_model = encoder.fit(indexed)
+    pca_model = pca.fit(encoder_model.transform(indexed))
+    return PipelineModel(stages=[index_model, encoder_model, pca_model])
 
 
 def encoding_means(encoded: DataFrame) -> DataFrame:
