@@ -1,8 +1,8 @@
 """Order statistics that stay distributed when one group holds most rows.
 
 A plain window partitioned by a group sends all of a group's rows to one task.
-These operators instead aggregate to distinct values first and compute prefix
-counts in two levels (coarse buckets, then values inside a bucket), so every
+Here rows are first aggregated to distinct values, and prefix counts are
+computed in two levels (coarse buckets, then values inside a bucket), so every
 window works on a bounded number of rows: buckets per group, or distinct values
 per bucket.
 """
@@ -41,22 +41,3 @@ def rank_within_group(df: DataFrame, group: str, value: str, bucket_bits: int =
         (F.col("_before_bucket") + F.col("_before_value") + 1).alias("rank_pos"),
     )
     return df.join(positions, [group, value], "inner")
-
-
-def running_max_before(df: DataFrame, order_cols: list[str], value: str,
-                       chunk: str, out: str = "max_before") -> DataFrame:
-    """Add ``out``: the largest ``value`` over all rows strictly before each row
-    in the total order ``(chunk, *order_cols)``.
-
-    ``chunk`` is a coarse, ordered bucket of the arrival order (for example a
-    file and a block of row positions). Chunk maxima are combined with a window
-    over the chunk table, and each chunk is then scanned on its own.
-    """
-    chunk_max = df.groupBy(chunk).agg(F.max(value).alias("_cmax"))
-    prior = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    chunk_max = chunk_max.select(chunk, F.max("_cmax").over(prior).alias("_prior_chunks"))
-    inside = Window.partitionBy(chunk).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = df.withColumn("_prior_local", F.max(value).over(inside))
-    return local.join(chunk_max, chunk, "left").withColumn(
-        out, F.greatest("_prior_chunks", "_prior_local")).drop("_prior_chunks", "_prior_local")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import dedup, profile, validation
-from shelfwise.plans._io import saved_table
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import latest_version, write_version
 from shelfwise.sources.tables import read_table

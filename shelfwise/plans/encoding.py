@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import encode
 from shelfwise.plans._io import saved_report

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwise.plans import reports
 from tests.oracle import assert_matches, duck_rows
