@@ -79,7 +79,7 @@ def catalog_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_products(spark, table_path, read_table(spark, data_dir, "product"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 CATALOG_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY asin) AS INTEGER) AS pos, asin

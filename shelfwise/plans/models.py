@@ -149,7 +149,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, depth: int = 5)
                                  "pos int, importance double")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 KEYED_TRAIN_VALID_SPLIT_SQL = """
 SELECT row_id,

@@ -140,7 +140,7 @@ def review_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REVIEW).parquet(f"{folder}/table")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 RATING_STATS_STREAM_SQL = """
 SELECT asin, count(*) AS numReviews, count(overall) AS countRating, avg(overall) AS meanRating
