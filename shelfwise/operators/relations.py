@@ -43,10 +43,15 @@ def neighbour_mean_price(lists: DataFrame, prices: DataFrame, group: list[str],
     ``lists`` has the ``group`` columns and a list column ``lst``; the result has
     one row per distinct ``group`` with ``mean_price`` (NULL when no element has
     a priced row). Repeats in a list and repeated priced rows each count.
-    Repeated list rows scale numerator and denominator alike, so they need no
-    deduplication.
+
+    Repeated list rows would scale numerator and denominator alike, so each
+    list is kept once before it is exploded: the partial aggregation folds
+    copies on each partition, and a row copied many times does not multiply
+    the edges that reach the join.
     """
-    edges = lists.where(F.array_size(lst) > 0).select(*group, F.explode(lst).alias("target"))
+    distinct = lists.where(F.array_size(lst) > 0).groupBy(*group).agg(
+        F.any_value(lst).alias(lst))
+    edges = distinct.select(*group, F.explode(lst).alias("target"))
     p = prices.select(F.col("asin").alias("target"), "price_sum", "price_n")
     return edges.join(p, "target", "inner").groupBy(*group).agg(
         (F.sum("price_sum") / F.sum("price_n")).alias("mean_price"))
