@@ -220,6 +220,25 @@ def approx_top_products(spark: SparkSession, data_dir: str, support: float = 0.0
     return sketches.heavy_hitters(_review(spark, data_dir), "asin", support)
 
 
+def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer with at least one rating: how far their ratings sit from the
+    mean rating of the products they rated (a reviewer bias feature).
+
+    Product means are aggregated first (one row per product), then joined to
+    the rated reviews and averaged per reviewer.
+    """
+    rated = _review(spark, data_dir).where(F.col("overall").isNotNull()).select(
+        "reviewerID", "asin", "overall")
+    means = rated.groupBy("asin").agg(F.avg("overall").alias("_pm"))
+    joined = rated.join(means, "asin", "inner")
+    return joined.groupBy("reviewerID").agg(
+        F.count(F.lit(1)).alias("n_rated"),
+        F.avg("overall").alias("mean_rating"),
+        F.avg("_pm").alias("mean_product_rating"),
+        F.avg(F.col("overall") - F.col("_pm")).alias("bias"),
+    )
+
+
 def late_review_detection(spark: SparkSession, data_dir: str, threshold_days: int = 30) -> DataFrame:
     """Reviews received at least ``threshold_days`` after a later-dated review."""
     return reviews.late_reviews(_review(spark, data_dir), threshold_days)
@@ -359,3 +378,11 @@ WHERE reason IS NOT NULL
 REVIEW_PARTITIONED_STORE_SQL = f"""
 SELECT CAST(year({_DAY}) AS INTEGER) AS year, count(*) AS n_rows FROM review GROUP BY 1
 """
+
+REVIEWER_RATING_BIAS_SQL = """
+WITH rated AS (SELECT reviewerID, asin, overall FROM review WHERE overall IS NOT NULL),
+m AS (SELECT asin, avg(overall) AS pm FROM rated GROUP BY asin)
+SELECT reviewerID, count(*) AS n_rated, avg(overall) AS mean_rating,
+  avg(pm) AS mean_product_rating, avg(overall - pm) AS bias
+FROM rated JOIN m USING (asin) GROUP BY reviewerID
+"""
