@@ -30,10 +30,13 @@ def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode.one_hot(_processed(spark, data_dir))
 
 
-def fit_category_encoding(spark: SparkSession, data_dir: str, k: int = PCA_K) -> PipelineModel:
-    """Fit index, one-hot and PCA stages and save the fitted pipeline."""
+def fit_category_encoding(spark: SparkSession, data_dir: str, k: int = PCA_K,
+                          save: bool = False) -> PipelineModel:
+    """Fit index, one-hot and PCA stages; with ``save``, also save the fitted
+    pipeline (indexer, encoder and projection) as a new model version."""
     model = encode.fit_encoding(_processed(spark, data_dir), "category", k)
-    save_model(spark, model, f"{run_folder(spark, 'models', data_dir)}/category_encoding")
+    if save:
+        save_model(spark, model, f"{run_folder(spark, 'models', data_dir)}/category_encoding")
     return model
 
 
@@ -54,7 +57,9 @@ def category_pca_variance(spark: SparkSession, data_dir: str, k: int = PCA_K) ->
 
 
 def category_encoding_report_of(spark: SparkSession, data_dir: str, k: int = PCA_K) -> DataFrame:
-    model = fit_category_encoding(spark, data_dir, k)
+    """One row: row count and mean one-hot and PCA vectors; the fitted pipeline
+    is saved."""
+    model = fit_category_encoding(spark, data_dir, k, save=True)
     return encode.encoding_means(model.transform(_processed(spark, data_dir)))
 
 
