@@ -151,3 +151,24 @@ def test_json_report_round_trip(spark, sf001):
     assert saved.keys() == direct.keys()
     for k, v in direct.items():
         assert saved[k] == pytest.approx(v)
+
+
+def test_fold_copies_keeps_one_row_per_digest():
+    import pyarrow as pa
+    # Made-up digests: 'a' repeats within and across batches.
+    b1 = pa.RecordBatch.from_pydict({"_digest": ["a", "b", "a", "a"], "v": [1, 2, 3, 4]})
+    b2 = pa.RecordBatch.from_pydict({"_digest": ["a", "c", "c"], "v": [5, 6, 7]})
+    out = pa.Table.from_batches(list(streams.fold_copies(iter([b1, b2]))))
+    assert sorted(out.column("_digest").to_pylist()) == ["a", "b", "c"]
+    assert dict(zip(out.column("_digest").to_pylist(), out.column("v").to_pylist())) == {
+        "a": 1, "b": 2, "c": 6}
+
+
+def test_dedup_stream_with_a_heavily_copied_review(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/review.parquet")
+    table = pd.read_parquet(f"{sf001}/review.parquet")
+    copies = pd.concat([table.iloc[[0]]] * 3000 + [table], ignore_index=True)
+    copies.to_parquet(f"{folder}/review.parquet/part-0.parquet", index=False)
+    out = streams.review_dedup_stream(spark, folder)
+    assert out.count() == len(table.astype(str).drop_duplicates())
