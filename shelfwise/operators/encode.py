@@ -44,23 +44,29 @@ def one_hot(df: DataFrame, col: str = "category", keep: tuple[str, ...] = ("asin
     return rows.select(*keep, col, "categoryIndex", hot.alias("categoryOneHot"))
 
 
-def encoding_pipeline(col: str = "category", k: int = 15) -> Pipeline:
+def encoding_pipeline(col: str = "category", k: int = 15,
+                      handle_invalid: str = "error") -> Pipeline:
     """Index (frequency order, ties alphabetical), one-hot without dropping a
-    slot, and project onto the top ``k`` principal components (no centring)."""
+    slot, and project onto the top ``k`` principal components (no centring).
+
+    ``handle_invalid`` is the indexer's policy for NULL or unseen categories:
+    ``error`` (default), ``skip`` the row, or ``keep`` it under an extra index.
+    """
     return Pipeline(stages=[
         StringIndexer(inputCol=col, outputCol="categoryIndex",
-                      stringOrderType="frequencyDesc", handleInvalid="error"),
+                      stringOrderType="frequencyDesc", handleInvalid=handle_invalid),
         OneHotEncoder(inputCols=["categoryIndex"], outputCols=["categoryOneHot"],
                       dropLast=False),
         PCA(k=k, inputCol="categoryOneHot", outputCol="categoryPCA"),
     ])
 
 
-def fit_encoding(df: DataFrame, col: str = "category", k: int = 15) -> PipelineModel:
+def fit_encoding(df: DataFrame, col: str = "category", k: int = 15,
+                 handle_invalid: str = "error") -> PipelineModel:
     """Fit the encoding pipeline (runs Spark jobs). Fails when there are fewer
     than ``k`` distinct categories: the indexer is fitted first and its label
     list gives the one-hot width before any projection is attempted."""
-    indexer, encoder, pca = encoding_pipeline(col, k).getStages()
+    indexer, encoder, pca = encoding_pipeline(col, k, handle_invalid).getStages()
     index_model = indexer.fit(df)
     if len(index_model.labels) < k:
         raise ValueError(f"{len(index_model.labels)} distinct categories, fewer than the "
