@@ -127,3 +127,14 @@ def test_feature_importance_is_a_distribution(spark, sf001):
     assert [r["pos"] for r in rows] == list(range(10))
     assert all(r["importance"] >= 0 for r in rows)
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sql_index_agrees_with_mllib_indexer(spark, folder):
+    import os
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    sql_index = {r["category"]: r["categoryIndex"] for r in
+                 encoding.category_index(spark, data_dir).collect()}
+    model = encoding.fit_category_encoding(spark, data_dir)
+    labels = model.stages[0].labels
+    assert {c: float(i) for i, c in enumerate(labels)} == sql_index
