@@ -120,30 +120,37 @@ def row_digest(df: DataFrame) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
 
 
-def fold_copies(batches):
-    """Keep the first row of every ``_digest`` within one partition.
-
-    Runs on the Arrow record batches of a partition before the deduplication
-    shuffle, so a review copied many times reaches that shuffle at most once
-    per partition. Only the digest column is inspected; the other columns pass
-    through as Arrow buffers. The digests kept so far are held for the
-    partition, which bounds them by the partition's size.
+def copy_folder():
+    """A function that keeps the first row of every ``_digest`` within one
+    partition, for ``mapInArrow``.
+
+    It runs on the Arrow record batches of a partition before the
+    deduplication shuffle, so a review copied many times reaches that shuffle
+    at most once per partition. Only the digest column is inspected; the other
+    columns pass through as Arrow buffers. The digests kept so far are held for
+    the partition, which bounds them by the partition's size. The function is
+    built here, not imported, so Python workers receive it whole and need no
+    copy of this package.
     """
-    import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    seen = pa.array([], pa.string())
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        positions = pa.array(np.arange(len(table), dtype=np.int64))
-        firsts = (table.select(["_digest"]).append_column("_i", positions)
-                  .group_by("_digest").aggregate([("_i", "min")]).column("_i_min"))
-        kept = table.take(firsts)
-        kept = kept.filter(pc.invert(pc.is_in(kept.column("_digest"), value_set=seen)))
-        if len(kept):
-            seen = pa.concat_arrays([seen, kept.column("_digest").combine_chunks()])
-            yield from kept.to_batches()
+
+    def fold(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        seen = pa.array([], pa.string())
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            positions = pa.array(np.arange(len(table), dtype=np.int64))
+            firsts = (table.select(["_digest"]).append_column("_i", positions)
+                      .group_by("_digest").aggregate([("_i", "min")]).column("_i_min"))
+            kept = table.take(firsts)
+            kept = kept.filter(pc.invert(pc.is_in(kept.column("_digest"), value_set=seen)))
+            if len(kept):
+                seen = pa.concat_arrays([seen, kept.column("_digest").combine_chunks()])
+                yield from kept.to_batches()
+
+    return fold
 
 
 def review_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,14 +158,14 @@ def review_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Deduplication state holds one digest per distinct review (no watermark, so
     copies are caught at any distance). Copies are first folded within each
-    input partition (:func:`fold_copies`), so a review copied many times does
+    input partition (:func:`copy_folder`), so a review copied many times does
     not send all its copies to one task. The Parquet file sink commits each
     batch through its own log, so a restarted query never emits a row twice.
     """
     folder = f"{run_folder(spark, 'streams', data_dir)}/review_dedup"
     reviews = review_stream(spark, table_path(data_dir, "review"))
     keyed = reviews.withColumn("_digest", row_digest(reviews))
-    distinct = keyed.mapInArrow(fold_copies, keyed.schema).dropDuplicates(
+    distinct = keyed.mapInArrow(copy_folder(), keyed.schema).dropDuplicates(
         ["_digest"]).drop("_digest")
     query = (distinct.writeStream.format("parquet").outputMode("append")
              .option("path", f"{folder}/table")

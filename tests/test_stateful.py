@@ -158,7 +158,7 @@ def test_fold_copies_keeps_one_row_per_digest():
     # Made-up digests: 'a' repeats within and across batches.
     b1 = pa.RecordBatch.from_pydict({"_digest": ["a", "b", "a", "a"], "v": [1, 2, 3, 4]})
     b2 = pa.RecordBatch.from_pydict({"_digest": ["a", "c", "c"], "v": [5, 6, 7]})
-    out = pa.Table.from_batches(list(streams.fold_copies(iter([b1, b2]))))
+    out = pa.Table.from_batches(list(streams.copy_folder()(iter([b1, b2]))))
     assert sorted(out.column("_digest").to_pylist()) == ["a", "b", "c"]
     assert dict(zip(out.column("_digest").to_pylist(), out.column("v").to_pylist())) == {
         "a": 1, "b": 2, "c": 6}
