@@ -66,3 +66,11 @@ def test_reports_are_one_job_each(spark, sf001):
     r = read_table(spark, sf001, "review")
     for df in (reports.rating_report_of(p, r), reports.category_rank_report_of(p)):
         assert df.count() == 1
+
+
+def test_job_registry_and_command_line(capsys):
+    from shelfwise.__main__ import main
+    from shelfwise.jobs import JOBS
+    assert len(JOBS) >= 74 and all(callable(f) for f in JOBS.values())
+    assert main(["list"]) == 0
+    assert "rating_report" in capsys.readouterr().out.split()
