@@ -57,16 +57,16 @@ def title_word_vectors(spark: SparkSession, data_dir: str, min_count: int = MIN_
 
 
 def synonyms(vectors: DataFrame, probe_words: DataFrame, k: int = 10) -> DataFrame:
-    """For each probe word (``probe_no``, ``probe``), its ``k`` nearest words by cosine."""
-    vecs = vectors.select(F.col("word"), F.col("vector"))
-    ids = vecs.withColumn("_id", F.xxhash64("word"))
-    probes = probe_words.join(ids.select(F.col("word").alias("probe"), "_id", "vector"), "probe")
-    top = text.cosine_top_k(
-        ids.select("_id", "vector"),
-        probes.select(F.col("_id").alias("probe_id"), F.col("vector").alias("probe_vec")),
-        "_id", "vector", k)
-    named = top.join(ids.select("_id", "word"), "_id").join(
-        probes.select(F.col("_id").alias("probe_id"), "probe_no", "probe"), "probe_id")
+    """For each probe word (``probe_no``, ``probe``), its ``k`` nearest words by
+    cosine similarity; ties go to the smaller word. Probe words without a
+    vector give no rows."""
+    vecs = vectors.select("word", "vector")
+    probes = probe_words.join(
+        vecs.select(F.col("word").alias("probe"), F.col("vector").alias("probe_vec")), "probe")
+    top = text.cosine_top_k(vecs, probes.select(F.col("probe").alias("probe_id"), "probe_vec"),
+                            "word", "vector", k)
+    named = top.join(probes.select(F.col("probe").alias("probe_id"), "probe_no", "probe"),
+                     "probe_id")
     return named.select("probe_no", "probe", "rank", "word", "similarity")
 
 
