@@ -11,7 +11,8 @@ Aggregates are written per micro-batch as an upsert log: the rows a batch
 changed go to ``updates/epoch=<batch id>/attempt=<id>``; a replayed batch whose
 epoch is already committed is skipped, and an interrupted attempt (no
 ``_SUCCESS``) is ignored. The current table is the newest row per key across
-the committed log. Late
+the committed log; every 50 logged batches it is written out as a snapshot
+(``snapshot/version=<last epoch>``) and later reads start from there. Late
 reviews need no watermark: state is kept per product or per day, both of which
 stay bounded by the number of keys, not rows.
 """
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_date
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import committed_attempts, is_directory
+from shelfwise.sources.sinks import (
+    committed_attempts, committed_versions, is_directory, is_saved)
 from shelfwise.sources.tables import REVIEW, table_path
 
 
@@ -58,20 +60,64 @@ def run_upserting_aggregate(updates: DataFrame, folder: str, name: str) -> None:
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", f"{folder}/checkpoint")
              .foreachBatch(_upsert_log_writer(folder))
+             .queryName(name)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
+def _epoch_of(path: str) -> int:
+    return int(path.rstrip("/").split("/epoch=")[1].split("/")[0])
+
+
+def _snapshot(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """Newest complete snapshot: (last epoch it covers, its folder)."""
+    done = committed_versions(spark, f"{folder}/snapshot")
+    if not done:
+        return -1, None
+    return done[-1], f"{folder}/snapshot/version={done[-1]}"
+
+
+def _current_rows(spark: SparkSession, folder: str, key: str, schema: str):
+    covered, snap = _snapshot(spark, folder)
+    paths = [p for p in committed_attempts(spark, f"{folder}/updates", "epoch")
+             if _epoch_of(p) > covered]
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(snap))
+    if paths:
+        log = spark.read.option("basePath", f"{folder}/updates").parquet(*paths).drop("attempt")
+        parts.append(log.withColumn("epoch", F.col("epoch").cast("long")))
+    if not parts:
+        return None, covered, 0
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    cols = [c for c in rows.columns if c != "epoch"]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols, "epoch"), F.col("epoch")).alias("_r"))
+    last = max([_epoch_of(p) for p in paths], default=covered)
+    return latest.select("_r.*"), last, len(paths)
+
+
 def current_table(spark: SparkSession, folder: str, key: str, schema: str) -> DataFrame:
-    """The newest logged row of every key."""
-    paths = committed_attempts(spark, f"{folder}/updates", "epoch")
-    if not paths:
+    """The newest logged row of every key: the latest snapshot overlaid with the
+    batches logged after it."""
+    rows, _, _ = _current_rows(spark, folder, key, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    log = spark.read.option("basePath", f"{folder}/updates").parquet(*paths)
-    cols = [c for c in log.columns if c not in ("epoch", "attempt")]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("_r"))
-    return latest.select("_r.*")
+    return rows.drop("epoch")
+
+
+def compact(spark: SparkSession, folder: str, key: str, schema: str, every: int = 50) -> None:
+    """Write a new snapshot once ``every`` batches were logged after the last one,
+    so reading the current table does not grow with the life of the stream.
+    Older snapshots and log folders stay in place; readers skip them."""
+    rows, last, pending = _current_rows(spark, folder, key, schema)
+    if rows is None or pending < every:
+        return
+    target = f"{folder}/snapshot/version={last}"
+    if not is_saved(spark, target):
+        rows.write.mode("errorifexists").parquet(target)
 
 
 def rating_stats_updates(reviews: DataFrame) -> DataFrame:
@@ -88,8 +134,9 @@ def rating_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "review")
     run_upserting_aggregate(rating_stats_updates(review_stream(spark, source)), folder,
                             "rating_stats")
-    table = current_table(spark, folder, "asin",
-                          "asin string, numReviews bigint, countRating bigint, ratingSum double")
+    schema = "asin string, numReviews bigint, countRating bigint, ratingSum double"
+    compact(spark, folder, "asin", schema)
+    table = current_table(spark, folder, "asin", schema)
     return table.select("asin", "numReviews", "countRating",
                         F.try_divide("ratingSum", "countRating").alias("meanRating"))
 
@@ -108,8 +155,9 @@ def daily_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'streams', data_dir)}/daily_reviews"
     source = table_path(data_dir, "review")
     run_upserting_aggregate(daily_updates(review_stream(spark, source)), folder, "daily_reviews")
-    table = current_table(spark, folder, "day",
-                          "day date, n_reviews bigint, n_rated bigint, rating_sum double")
+    schema = "day date, n_reviews bigint, n_rated bigint, rating_sum double"
+    compact(spark, folder, "day", schema)
+    table = current_table(spark, folder, "day", schema)
     return table.select("day", "n_reviews", "n_rated",
                         F.try_divide("rating_sum", "n_rated").alias("mean_rating"))
 

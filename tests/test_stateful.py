@@ -172,3 +172,21 @@ def test_dedup_stream_with_a_heavily_copied_review(spark, sf001):
     copies.to_parquet(f"{folder}/review.parquet/part-0.parquet", index=False)
     out = streams.review_dedup_stream(spark, folder)
     assert out.count() == len(table.astype(str).drop_duplicates())
+
+
+def test_upsert_log_compaction(spark, sf001):
+    folder, table, half = _stream_dir(spark, sf001)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    updates = streams.rating_stats_updates(streams.review_stream(spark, f"{folder}/review.parquet"))
+    streams.run_upserting_aggregate(updates, out, "compaction_check")
+    schema = "asin string, numReviews bigint, countRating bigint, ratingSum double"
+    before = streams.current_table(spark, out, "asin", schema)
+    streams.compact(spark, out, "asin", schema, every=1)
+    assert committed_versions(spark, f"{out}/snapshot") == [0]
+    table.iloc[half:].to_parquet(f"{folder}/review.parquet/part-1.parquet", index=False)
+    streams.run_upserting_aggregate(
+        streams.rating_stats_updates(streams.review_stream(spark, f"{folder}/review.parquet")),
+        out, "compaction_check")
+    after = streams.current_table(spark, out, "asin", schema)
+    assert before.agg({"numReviews": "sum"}).first()[0] == half
+    assert after.agg({"numReviews": "sum"}).first()[0] == len(table)
