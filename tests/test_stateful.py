@@ -190,3 +190,28 @@ def test_upsert_log_compaction(spark, sf001):
     after = streams.current_table(spark, out, "asin", schema)
     assert before.agg({"numReviews": "sum"}).first()[0] == half
     assert after.agg({"numReviews": "sum"}).first()[0] == len(table)
+
+
+def test_report_run_skips_saved_and_ignores_partial_saves(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    builders = runs.feature_builders(spark, sf0001)
+    calls = []
+
+    def counted(name, build):
+        def wrapped():
+            calls.append(name)
+            return build()
+        return wrapped
+
+    # task_0 is saved already; task_1 has only an interrupted save (no _SUCCESS).
+    from shelfwise.sources.sinks import save_report
+    save_report(spark, builders[0][1](), f"{folder}/task_0")
+    os.makedirs(f"{folder}/task_1/version=1")
+    open(f"{folder}/task_1/version=1/part-0.parquet", "w").close()
+    saved = runs.run_reports(spark, folder, [(n, counted(n, b)) for n, b in builders])
+    assert sorted(calls) == ["task_1", "task_2", "task_3", "task_4"]
+    assert committed_versions(spark, f"{folder}/task_1") == [2]
+    assert saved["task_1"].count() == 1
+    calls.clear()
+    runs.run_reports(spark, folder, [(n, counted(n, b)) for n, b in builders])
+    assert calls == []
