@@ -57,8 +57,9 @@ def tag(df: DataFrame, rules: list[tuple[str, Column]], out: str = "reason") ->
 
 
 def majority_width(train: DataFrame, col: str = "features") -> DataFrame:
-    """One row, ``W``: the vector length found in most rows (smaller on a tie)."""
-    counts = train.groupBy(F.size(col).alias("W")).count()
+    """One row, ``W``: the vector length found in most rows with a vector
+    (smaller on a tie)."""
+    counts = train.where(F.col(col).isNotNull()).groupBy(F.size(col).alias("W")).count()
     return counts.orderBy(F.col("count").desc(), F.col("W").asc()).limit(1).select("W")
 
 

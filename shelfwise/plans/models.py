@@ -177,8 +177,8 @@ FEATURE_TABLE_VALIDATION_SQL = """
 WITH both_tables AS (
   SELECT 'train' AS source, * FROM ml_features_train
   UNION ALL SELECT 'test' AS source, * FROM ml_features_test),
-w AS (SELECT len(features) AS w FROM ml_features_train GROUP BY 1
-      ORDER BY count(*) DESC, 1 LIMIT 1),
+w AS (SELECT len(features) AS w FROM ml_features_train WHERE features IS NOT NULL
+      GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
 ids AS (SELECT row_id, count(*) AS c FROM both_tables GROUP BY row_id),
 tagged AS (
   SELECT b.source, b.row_id, CASE

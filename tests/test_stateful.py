@@ -215,3 +215,13 @@ def test_report_run_skips_saved_and_ignores_partial_saves(spark, sf0001):
     calls.clear()
     runs.run_reports(spark, folder, [(n, counted(n, b)) for n, b in builders])
     assert calls == []
+
+
+def test_majority_width_ignores_missing_vectors(spark):
+    from shelfwise.operators.validation import feature_table_failures
+    train = spark.createDataFrame(
+        [(1, None, 3.0), (2, None, 3.0), (3, None, 3.0), (4, [1.0, 2.0], 2.0), (5, [1.0], 1.0),
+         (6, [3.0, 4.0], 1.0)], "row_id bigint, features array<double>, overall double")
+    test = spark.createDataFrame([], "row_id bigint, features array<double>, overall double")
+    got = {(r["row_id"], r["reason"]) for r in feature_table_failures(train, test).collect()}
+    assert got == {(1, "bad_vector"), (2, "bad_vector"), (3, "bad_vector"), (5, "bad_vector")}
