@@ -69,8 +69,8 @@ def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     paths, number of sales-rank entries and also-viewed list length."""
     return _product(spark, data_dir).withColumns({
         "title_length": F.length("title"),
-        "n_paths": F.size("categories"),
-        "n_rank_entries": F.size("salesRank"),
+        "n_paths": F.when(F.col("categories").isNotNull(), F.size("categories")),
+        "n_rank_entries": F.when(F.col("salesRank").isNotNull(), F.size("salesRank")),
         "countAlsoViewed": list_size_or_null(map_list("related", "also_viewed")).cast("int"),
     }).select("asin", "title_length", "n_paths", "n_rank_entries", "countAlsoViewed")
 
