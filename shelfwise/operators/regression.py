@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,23 @@ def keyed_split(df: DataFrame, key: str = "row_id", fit_share: float = FIT_THRES
     return df.withColumn("is_fit", split_hash(key, seed) < F.lit(threshold))
 
 
+def split_rows(df: DataFrame, weights=(0.75, 0.25), seed: int = 42,
+               key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into fitting and validation parts.
+
+    With ``key`` the split is the repeatable hash threshold of
+    :func:`keyed_split` (only two parts, first share ``weights[0]``). Without a
+    key it is Spark's seeded ``randomSplit``, which depends on the partition
+    layout of ``df``.
+    """
+    if key is not None:
+        tagged = keyed_split(df, key, weights[0] / sum(weights), seed)
+        return (tagged.where(F.col("is_fit")).drop("is_fit"),
+                tagged.where(~F.col("is_fit")).drop("is_fit"))
+    first, second = df.randomSplit(list(weights), seed)
+    return first, second
+
+
 def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn("features_vec", array_to_vector(features))
 
@@ -79,6 +98,22 @@ def search_depth(fit_rows: DataFrame, valid_rows: DataFrame, depths=(5, 7, 9, 12
     return [(d, scores[i]) for i, d in enumerate(depths)]
 
 
+def search_depth_random_split(train: DataFrame, depths=(5, 7, 9, 12), seed: int = 42,
+                              label: str = "overall",
+                              fit_share: float = FIT_THRESHOLD_SHARE) -> list[tuple[int, float]]:
+    """Validation RMSE per depth from MLlib's ``TrainValidationSplit``, for
+    training tables without a key (its own seeded random split; candidates
+    fitted concurrently)."""
+    est = tree_estimator(depths[0], seed, label)
+    grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).build()
+    evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
+    tvs = TrainValidationSplit(estimator=est, estimatorParamMaps=grid, evaluator=evaluator,
+                               trainRatio=fit_share, seed=seed, parallelism=len(depths))
+    model = tvs.fit(train)
+    scores = {m[est.maxDepth]: v for m, v in zip(grid, model.validationMetrics)}
+    return [(d, float(scores[d])) for d in depths]
+
+
 def choose_depth(scores: list[tuple[int, float]]) -> int:
     """Lowest validation RMSE; the earliest depth wins ties."""
     best_depth, best = scores[0]

@@ -138,3 +138,21 @@ def test_sql_index_agrees_with_mllib_indexer(spark, folder):
     model = encoding.fit_category_encoding(spark, data_dir)
     labels = model.stages[0].labels
     assert {c: float(i) for i, c in enumerate(labels)} == sql_index
+
+
+def test_split_rows_keyed_and_random(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/ml_features_train.parquet")
+    fit, valid = regression.split_rows(df, key="row_id")
+    keyed = models.keyed_train_valid_split(spark, sf001)
+    assert fit.count() == keyed.where("is_fit").count()
+    assert fit.count() + valid.count() == df.count()
+    assert fit.join(valid, "row_id").count() == 0
+    a, b = regression.split_rows(df, seed=7)
+    assert a.count() + b.count() == df.count() and a.join(b, "row_id").count() == 0
+
+
+def test_random_split_tuning_scores_every_depth(spark, sf001):
+    train = regression.as_vectors(spark.read.parquet(f"{sf001}/ml_features_train.parquet"))
+    scores = regression.search_depth_random_split(train, depths=(2, 4))
+    assert [d for d, _ in scores] == [2, 4] and all(math.isfinite(v) and v > 0 for _, v in scores)
+    assert regression.choose_depth(scores) in (2, 4)
