@@ -66,7 +66,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.format(fmt).save(path)
 
 
-def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+def numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    """``(N, folder)`` of every ``<prefix>=N`` folder directly under ``path``, by N."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
@@ -80,12 +81,12 @@ def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[tuple[in
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers ``N`` of the complete ``version=N`` folders under ``path``."""
-    return [n for n, p in _numbered_dirs(spark, path, "version") if is_saved(spark, p)]
+    return [n for n, p in numbered_dirs(spark, path, "version") if is_saved(spark, p)]
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest complete version under ``path``, or None."""
-    done = [p for n, p in _numbered_dirs(spark, path, "version") if is_saved(spark, p)]
+    done = [p for n, p in numbered_dirs(spark, path, "version") if is_saved(spark, p)]
     return done[-1] if done else None
 
 
@@ -98,30 +99,34 @@ def write_version(spark: SparkSession, df: DataFrame, path: str,
     ``_SUCCESS`` marker, which readers skip, and the next write takes a higher
     number.
     """
-    taken = _numbered_dirs(spark, path, "version")
+    taken = numbered_dirs(spark, path, "version")
     target = f"{path.rstrip('/')}/version={(taken[-1][0] + 1) if taken else 1}"
     write_table(df.coalesce(1) if one_file else df, target, partition_by=partition_by,
                 mode="errorifexists", fmt=fmt)
     return target
 
 
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first complete ``attempt=*`` folder inside ``folder``, or None."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    for name in names:
+        if name.startswith("attempt=") and is_saved(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    return None
+
+
 def committed_attempts(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """For every ``<prefix>=N`` folder under ``path``, the first complete
-    ``attempt=*`` folder inside it."""
-    chosen = []
-    for _, folder in _numbered_dirs(spark, path, prefix):
-        fs, hpath = _fs_and_path(spark, folder)
-        names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
-        for name in names:
-            if name.startswith("attempt=") and is_saved(spark, f"{folder}/{name}"):
-                chosen.append(f"{folder}/{name}")
-                break
-    return chosen
+    """For every ``<prefix>=N`` folder under ``path``, its first complete attempt."""
+    found = (committed_attempt(spark, folder) for _, folder in numbered_dirs(spark, path, prefix))
+    return [p for p in found if p is not None]
 
 
 def save_model(spark: SparkSession, model, path: str) -> str:
     """Save a fitted MLlib model as a new ``version=N`` folder under ``path``."""
-    taken = _numbered_dirs(spark, path, "version")
+    taken = numbered_dirs(spark, path, "version")
     target = f"{path.rstrip('/')}/version={(taken[-1][0] + 1) if taken else 1}"
     model.save(target)
     return target

@@ -27,13 +27,16 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import utc_date
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import (
-    committed_attempts, committed_versions, is_directory, is_saved)
+    committed_attempt, committed_versions, is_directory, is_saved, numbered_dirs)
 from shelfwise.sources.tables import REVIEW, table_path
 
 
-def review_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def review_stream(spark: SparkSession, source: str, files_per_batch: int = 100) -> DataFrame:
     """Reviews arriving as Parquet files at ``source``, read with the declared schema.
 
+    A micro-batch takes at most ``files_per_batch`` new files, which bounds its
+    size while keeping the per-batch overhead small for folders of many files.
+
     ``source`` is normally a folder that receives new files. A single file is
     also accepted: its folder is watched for files of exactly that name.
     """
@@ -48,7 +51,7 @@ def _upsert_log_writer(path: str):
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         epoch = f"{path}/updates/epoch={epoch_id}"
-        if any(p.startswith(epoch + "/") for p in committed_attempts(spark, f"{path}/updates", "epoch")):
+        if committed_attempt(spark, epoch) is not None:
             return
         batch.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
     return write_batch
@@ -80,8 +83,8 @@ def _snapshot(spark: SparkSession, folder: str) -> tuple[int, str | None]:
 
 def _current_rows(spark: SparkSession, folder: str, key: str, schema: str):
     covered, snap = _snapshot(spark, folder)
-    paths = [p for p in committed_attempts(spark, f"{folder}/updates", "epoch")
-             if _epoch_of(p) > covered]
+    later = [f for n, f in numbered_dirs(spark, f"{folder}/updates", "epoch") if n > covered]
+    paths = [p for p in (committed_attempt(spark, f) for f in later) if p is not None]
     parts = []
     if snap is not None:
         parts.append(spark.read.parquet(snap))
