@@ -55,11 +55,12 @@ def late_reviews(review: DataFrame, threshold_days: int = 30, neighbours: int =
     just before it; the median ignores the odd review dated far off, so one
     stray row does not mark all rows after it as late.
 
-    The window frame holds at most ``neighbours`` values, so the median is taken
-    from a short sorted list. The rows of a file are cut into blocks of ``2**block_bits`` positions and
-    each block is windowed on its own. The last ``neighbours`` rows of every
-    block are copied into the next block as context only, so block edges see
-    the same predecessors as any other row. No task holds more than one block.
+    The window frame holds at most ``neighbours`` values, so the median is
+    taken from a short sorted list. The rows of a file are cut into blocks of
+    ``2**block_bits`` positions and each block is windowed on its own. The last
+    ``neighbours`` rows of every block are copied into the next block as
+    context only, so block edges see the same predecessors as any other row.
+    No task holds more than one block.
     """
     w = neighbours
     size = 1 << block_bits
