@@ -225,3 +225,23 @@ def test_majority_width_ignores_missing_vectors(spark):
     test = spark.createDataFrame([], "row_id bigint, features array<double>, overall double")
     got = {(r["row_id"], r["reason"]) for r in feature_table_failures(train, test).collect()}
     assert got == {(1, "bad_vector"), (2, "bad_vector"), (3, "bad_vector"), (5, "bad_vector")}
+
+
+def test_late_reviews_do_not_depend_on_block_size(spark, sf001):
+    from shelfwise.operators.reviews import late_reviews
+    review = spark.read.parquet(f"{sf001}/review.parquet")
+    small = {r["source_row"] for r in late_reviews(review, block_bits=5).collect()}
+    large = {r["source_row"] for r in late_reviews(review, block_bits=20).collect()}
+    assert small == large and small
+
+
+def test_rank_positions_do_not_depend_on_bucket_width(spark, sf001):
+    from pyspark.sql import functions as F
+    from shelfwise.operators.ordering import rank_within_group
+    p = spark.read.parquet(f"{sf001}/product.parquet")
+    rows = p.select("asin", F.get(F.map_entries("salesRank"), 0)["key"].alias("c"),
+                    F.get(F.map_entries("salesRank"), 0)["value"].alias("r")).where(
+        "c IS NOT NULL AND r IS NOT NULL")
+    a = {(x["asin"], x["rank_pos"], x["n_in_group"]) for x in rank_within_group(rows, "c", "r", 1).collect()}
+    b = {(x["asin"], x["rank_pos"], x["n_in_group"]) for x in rank_within_group(rows, "c", "r", 24).collect()}
+    assert a == b and len(a) > 0
