@@ -2,19 +2,31 @@
 
     python -m shelfwise list
     python -m shelfwise run rating_report /data/catalogue [--show 20] [--output /out/path]
+    python -m shelfwise run product_lookup /data/catalogue --param key=B000KF36W0
 
 ``run`` prints the first rows of the result, and with ``--output`` also writes
-the whole result as Parquet to that (new) folder.
+the whole result as Parquet to that (new) folder. ``--param name=value`` passes
+a keyword argument to the job; values are read as JSON when they parse (numbers,
+lists), else as text.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from shelfwise.jobs import JOBS
 
 
+def _parse_param(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="shelfwise")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -25,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--output")
     run.add_argument("--master")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -34,8 +47,9 @@ def main(argv: list[str] | None = None) -> int:
 
     from shelfwise.session import build_session
 
+    params = dict(_parse_param(p) for p in args.param)
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **params)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     result.show(args.show, truncate=False)
