@@ -49,8 +49,9 @@ def late_reviews(review: DataFrame, threshold_days: int = 30, neighbours: int =
                  block_bits: int = 16) -> DataFrame:
     """Reviews dated at least ``threshold_days`` before the time they arrived.
 
-    Arrival order is the order of rows in the input files, read from Spark's
-    hidden file metadata (file, row position). The arrival time of a review is
+    Arrival order is the order of rows in the input files: files by
+    modification time and path, rows by their position in the file, both read
+    from Spark's hidden file metadata. The arrival time of a review is
     estimated as the median review day of the ``neighbours`` reviews received
     just before it; the median ignores the odd review dated far off, so one
     stray row does not mark all rows after it as late.
@@ -59,32 +60,41 @@ def late_reviews(review: DataFrame, threshold_days: int = 30, neighbours: int =
     taken from a short sorted list. The rows of a file are cut into blocks of
     ``2**block_bits`` positions and each block is windowed on its own. The last
     ``neighbours`` rows of every block are copied into the next block as
-    context only, so block edges see the same predecessors as any other row.
-    No task holds more than one block.
+    context only (the last rows of a file into the first block of the next
+    file), so block and file edges see the same predecessors as any other row.
+    No task holds more than one block. Files shorter than ``neighbours`` rows
+    pass on only their own rows as context.
     """
     w = neighbours
     size = 1 << block_bits
     rows = review.select(
         "reviewerID", "asin", utc_date("unixReviewTime").alias("review_day"),
-        F.struct(F.col("_metadata.file_modification_time").alias("mtime"),
-                 F.col("_metadata.file_path").alias("path")).alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.row_index").alias("source_row"),
-    ).withColumn("_blk", F.shiftright("source_row", block_bits)).withColumn("_ctx", F.lit(False))
-    carried = rows.where(
-        F.pmod(F.col("source_row"), F.lit(size)) >= size - w
-    ).withColumn("_blk", F.col("_blk") + 1).withColumn("_ctx", F.lit(True))
-    frame = Window.partitionBy("_file", "_blk").orderBy("source_row").rowsBetween(-w, -1)
+    )
+    files = rows.groupBy("_mtime", "source_file").agg(F.max("source_row").alias("_last"))
+    # One row per input file: the window orders files, not reviews.
+    files = files.withColumn("_fno", F.row_number().over(Window.orderBy("_mtime", "source_file")))
+    rows = rows.join(files, ["_mtime", "source_file"]).withColumns({
+        "_blk": F.shiftright("source_row", block_bits), "_ctx": F.lit(False)})
+    rows = rows.withColumns({"_pf": F.col("_fno"), "_pb": F.col("_blk")})
+    within = rows.where(F.pmod(F.col("source_row"), F.lit(size)) >= size - w).withColumns({
+        "_pb": F.col("_blk") + 1, "_ctx": F.lit(True)})
+    across = rows.where(F.col("source_row") > F.col("_last") - w).withColumns({
+        "_pf": F.col("_fno") + 1, "_pb": F.lit(0).cast("long"), "_ctx": F.lit(True)})
+    frame = Window.partitionBy("_pf", "_pb").orderBy("_fno", "source_row").rowsBetween(-w, -1)
     day_no = F.unix_date("review_day")
     recent = F.array_sort(F.collect_list(day_no).over(frame))
     n = F.size("_recent")
     middle = (F.get("_recent", F.floor((n - 1) / 2).cast("int"))
               + F.get("_recent", F.floor(n / 2).cast("int"))) / 2
-    scored = rows.unionByName(carried).withColumn("_recent", recent).withColumn(
-        "_arrival", F.when(n > 0, middle))
+    scored = rows.unionByName(within).unionByName(across).withColumn(
+        "_recent", recent).withColumn("_arrival", F.when(n > 0, middle))
     days_late = F.floor(F.col("_arrival") - day_no)
     return scored.where(~F.col("_ctx") & (days_late >= threshold_days)).select(
         "reviewerID", "asin", "review_day",
         F.date_from_unix_date(F.floor("_arrival").cast("int")).alias("arrival_day"),
         days_late.cast("int").alias("days_late"),
-        F.col("_file.path").alias("source_file"), "source_row",
+        "source_file", "source_row",
     )

@@ -245,3 +245,19 @@ def test_rank_positions_do_not_depend_on_bucket_width(spark, sf001):
     a = {(x["asin"], x["rank_pos"], x["n_in_group"]) for x in rank_within_group(rows, "c", "r", 1).collect()}
     b = {(x["asin"], x["rank_pos"], x["n_in_group"]) for x in rank_within_group(rows, "c", "r", 24).collect()}
     assert a == b and len(a) > 0
+
+
+def test_late_reviews_continue_across_files(spark, sf001):
+    from shelfwise.operators.reviews import late_reviews
+    folder, table, half = _stream_dir(spark, sf001)
+    import time as _time
+    _time.sleep(1.1)
+    table.iloc[half:].to_parquet(f"{folder}/review.parquet/part-1.parquet", index=False)
+    split = spark.read.parquet(f"{folder}/review.parquet")
+    got = late_reviews(split).collect()
+    offsets = {r["source_file"] for r in got}
+    assert len(offsets) == 2
+    whole = {r["source_row"] for r in late_reviews(spark.read.parquet(f"{sf001}/review.parquet")).collect()}
+    as_whole = {r["source_row"] + (half if r["source_file"].endswith("part-1.parquet") else 0)
+                for r in got}
+    assert as_whole == whole
