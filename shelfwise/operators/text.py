@@ -50,11 +50,12 @@ def cosine_top_k(vectors: DataFrame, probes: DataFrame, id_col: str, vec_col: st
                  k: int = 10) -> DataFrame:
     """For each probe, the ``k`` most cosine-similar other vectors.
 
-    ``probes`` holds ``probe_id`` and ``probe_vec``; it is broadcast, so it must
-    be a bounded list (one row per probe asked for). Candidates need a non-NULL
-    vector of the probe's length without NULL elements and a non-zero norm; the
-    probe itself is never returned. Ties go to the smaller id. The rank filter
-    lets Spark keep only k rows per probe on each partition before the shuffle.
+    ``probes`` holds ``probe_id`` (same type as ``id_col``, any orderable type)
+    and ``probe_vec``; it is broadcast, so it must be a bounded list (one row
+    per probe asked for). Candidates need a non-NULL vector of the probe's
+    length without NULL elements and a non-zero norm; the probe itself is never
+    returned. Ties go to the smaller id. The rank filter lets Spark keep only k
+    rows per probe on each partition before the shuffle.
     """
     usable = vectors.where(
         F.col(vec_col).isNotNull() & ~F.exists(vec_col, lambda x: x.isNull())
