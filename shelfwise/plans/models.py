@@ -124,10 +124,33 @@ def tree_tuning_report_of(spark: SparkSession, data_dir: str, depths=DEPTHS) ->
         F.when(F.col("chosen"), F.col("test_rmse")).alias("test_rmse"))
 
 
+def tuning_record(per_depth: DataFrame, depths=DEPTHS) -> DataFrame:
+    """The per-depth tuning rows as one record: ``test_rmse``, ``chosen_depth``
+    and ``valid_rmse_depth_<d>`` for every depth."""
+    return per_depth.agg(
+        F.max("test_rmse").alias("test_rmse"),
+        F.max(F.when(F.col("chosen"), F.col("depth"))).alias("chosen_depth"),
+        *[F.max(F.when(F.col("depth") == d, F.col("valid_rmse"))).alias(f"valid_rmse_depth_{d}")
+          for d in depths])
+
+
+def tuning_rows(record: DataFrame, depths=DEPTHS) -> DataFrame:
+    """Inverse of :func:`tuning_record`: one row per depth."""
+    per = F.array(*[F.struct(F.lit(d).alias("depth"),
+                             F.col(f"valid_rmse_depth_{d}").alias("valid_rmse")) for d in depths])
+    rows = record.select("test_rmse", "chosen_depth", F.explode(per).alias("r"))
+    chosen = F.col("r.depth") == F.col("chosen_depth")
+    return rows.select(F.col("r.depth").cast("int").alias("depth"), F.col("r.valid_rmse"),
+                       chosen.alias("chosen"), F.when(chosen, F.col("test_rmse")).alias("test_rmse"))
+
+
 def tree_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE per depth, the chosen depth and its test RMSE after
-    refitting on all training rows; saved as ``task_8``."""
-    return saved_report(spark, data_dir, "task_8", tree_tuning_report_of(spark, data_dir))
+    refitting on all training rows. The report is saved as one record under
+    ``task_8`` and returned as one row per depth."""
+    record = saved_report(spark, data_dir, "task_8",
+                          tuning_record(tree_tuning_report_of(spark, data_dir)))
+    return tuning_rows(record)
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

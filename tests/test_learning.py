@@ -156,3 +156,22 @@ def test_random_split_tuning_scores_every_depth(spark, sf001):
     scores = regression.search_depth_random_split(train, depths=(2, 4))
     assert [d for d, _ in scores] == [2, 4] and all(math.isfinite(v) and v > 0 for _, v in scores)
     assert regression.choose_depth(scores) in (2, 4)
+
+
+def test_model_reports_run_matches_the_reports(spark, sf001):
+    from shelfwise.plans import runs
+    rows = runs.model_reports_run(spark, sf001).collect()
+    by = {}
+    for r in rows:
+        by.setdefault((r["report"], r["field"]), []).append(r)
+    assert {k[0] for k in by} == {"task_5", "task_6", "task_7", "task_8"}
+    test_rmse = by[("task_7", "test_rmse")][0]["value"]
+    assert test_rmse == pytest.approx(models.tree_regression_report(spark, sf001).first()["test_rmse"])
+    one_hot = sorted(by[("task_6", "meanVector_categoryOneHot")], key=lambda r: r["pos"])
+    assert np.allclose([r["value"] for r in one_hot], _onehot_frequencies(sf001))
+    assert len(by[("task_6", "meanVector_categoryPCA")]) == 15
+    assert by[("task_5", "size_vocabulary")][0]["value"] == text.title_vocabulary(spark, sf001).count()
+    assert by[("task_8", "chosen_depth")][0]["value"] in (5.0, 7.0, 9.0, 12.0)
+    assert {f for r, f in by if r == "task_8"} == {
+        "test_rmse", "chosen_depth", "valid_rmse_depth_5", "valid_rmse_depth_7",
+        "valid_rmse_depth_9", "valid_rmse_depth_12"}

@@ -66,3 +66,14 @@ def test_product_feature_table_projects_to_sources(spark, sf001):
     assert_matches(table.select(*cols), sf001, reports.RELATED_PRICE_FEATURES_SQL)
     assert_matches(table.select("asin", "meanRating", "countRating"), sf001,
                    reports.RATING_FEATURES_SQL)
+
+
+def test_product_feature_table_other_columns(spark, sf001):
+    table = reports.product_feature_table(spark, sf001)
+    assert_matches(table.select("asin", "category", "bestSalesCategory", "bestSalesRank"),
+                   sf001, reports.CATEGORY_RANK_FEATURES_SQL)
+    imputed = reports.imputed_product_features(spark, sf001)
+    cols = ["asin", "meanImputedPrice", "medianImputedPrice", "unknownImputedTitle"]
+    a = sorted(tuple(r) for r in table.select(*cols).collect())
+    b = sorted(tuple(r) for r in imputed.select(*cols).collect())
+    assert a == b
