@@ -16,7 +16,9 @@ import argparse
 import json
 import sys
 
-from shelfwise.jobs import JOBS
+from shelfwise.jobs import BLOCKS, JOBS
+
+ALL_JOBS = {**JOBS, **BLOCKS}
 
 
 def _parse_param(text: str) -> tuple[str, object]:
@@ -32,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")
     run = sub.add_parser("run", help="run one job")
-    run.add_argument("job", choices=sorted(JOBS))
+    run.add_argument("job", choices=sorted(ALL_JOBS))
     run.add_argument("data_dir")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--output")
@@ -41,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        for name in sorted(JOBS):
+        for name in sorted(ALL_JOBS):
             print(name)
         return 0
 
@@ -49,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
 
     params = dict(_parse_param(p) for p in args.param)
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.data_dir, **params)
+    result = ALL_JOBS[args.job](spark, args.data_dir, **params)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     result.show(args.show, truncate=False)

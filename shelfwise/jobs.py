@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import (
-    catalog, categories, encoding, models, related, reports, reviews, runs, text)
+    blocks, catalog, categories, encoding, models, related, reports, reviews, runs, text)
 from shelfwise.streaming import reviews as review_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -92,3 +92,25 @@ JOBS: dict[str, Job] = {
     "review_dedup_stream": review_streams.review_dedup_stream,
     "daily_review_stream": review_streams.daily_review_stream,
 }
+
+#: Single building blocks run over the real tables (see ``plans.blocks``).
+BLOCKS: dict[str, Job] = {
+    "load_table": blocks.load_table,
+    "cache_group": blocks.cache_group,
+    "write_report": blocks.write_report,
+    "select_columns": blocks.select_columns,
+    "derive_columns": blocks.derive_columns,
+    "filter_nulls": blocks.filter_nulls,
+    "cast_columns": blocks.cast_columns,
+    "unmatched_count": blocks.unmatched_count,
+    "row_count": blocks.row_count,
+    "column_mean": blocks.column_mean,
+    "column_variance": blocks.column_variance,
+    "null_count": blocks.null_count,
+    "distinct_count": blocks.distinct_count,
+    "match_count": blocks.match_count,
+    "group_mean_count": blocks.group_mean_count,
+    "also_viewed_lists": blocks.also_viewed_lists,
+    "explode_list": blocks.explode_list,
+    "vector_mean": blocks.vector_mean,
+}
