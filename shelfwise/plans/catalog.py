@@ -3,12 +3,14 @@ and the keyed merge of catalogue rows."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import dedup, profile, validation
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import latest_version, write_version
+from shelfwise.sources.sinks import latest_version, numbered_dirs, write_version
 from shelfwise.sources.tables import read_table
 
 
@@ -59,18 +61,47 @@ def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.duplicate_keys(read_table(spark, data_dir, "product"), "asin")
 
 
-def merge_products(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
+def _bucketed_table(spark: SparkSession, folder: str, schema, key: str, buckets: int) -> str:
+    """Register the bucketed Parquet files at ``folder`` as a session table and
+    return its name, so Spark reads them with their bucketing by ``key``."""
+    name = _table_name(folder)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+              f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS "
+              f"LOCATION '{folder}'")
+    return name
+
+
+def merge_products(spark: SparkSession, table_path: str, incoming: DataFrame,
+                   buckets: int = 64) -> DataFrame:
     """Upsert ``incoming`` catalogue rows into the keyed table at ``table_path``.
 
     The table is a series of ``version=N`` folders; a merge writes version N+1
     from version N and the incoming rows, and the newest complete version is
     the table. Rows are picked deterministically, so merging the same rows
     again yields the same table.
+
+    Every version is written bucketed by ``asin`` into ``buckets`` files, so
+    the next merge joins the stored table with the incoming keys without
+    shuffling the stored side: only the incoming rows move.
     """
+    cols = incoming.columns
     latest = latest_version(spark, table_path)
-    current = spark.read.parquet(latest).select(*incoming.columns) if latest else None
+    current = None
+    if latest is not None:
+        current = spark.table(_bucketed_table(spark, latest, incoming.schema, "asin", buckets))
+        current = current.select(*cols)
     merged = dedup.upsert(current, incoming, "asin")
-    return spark.read.parquet(write_version(spark, merged, table_path)).select(*incoming.columns)
+    taken = numbered_dirs(spark, table_path, "version")
+    target = f"{table_path.rstrip('/')}/version={(taken[-1][0] + 1) if taken else 1}"
+    (merged.repartition(buckets, "asin").write.bucketBy(buckets, "asin").sortBy("asin")
+     .format("parquet").option("path", target).mode("errorifexists")
+     .saveAsTable(_table_name(target)))
+    return spark.read.parquet(target).select(*cols)
+
+
+def _table_name(folder: str) -> str:
+    return "shelfwise_" + hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
 
 
 def catalog_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
