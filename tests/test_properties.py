@@ -67,7 +67,8 @@ def _close(a, b):
     return a == b
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=rows_strategy)
 def test_related_price_features_match_brute_force(spark, rows):
     got = sorted((tuple(r) for r in relations.related_price_features(_frame(spark, rows)).collect()),
@@ -78,7 +79,8 @@ def test_related_price_features_match_brute_force(spark, rows):
         assert all(_close(x, y) for x, y in zip(g, w)), (g, w)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=rows_strategy)
 def test_bundle_price_matches_brute_force(spark, rows):
     got = sorted((tuple(r) for r in relations.bundle_price(_frame(spark, rows)).collect()), key=repr)
