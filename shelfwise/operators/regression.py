@@ -56,10 +56,16 @@ def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
 
 
 def tree_estimator(depth: int = 5, seed: int = 42, label: str = "overall") -> DecisionTreeRegressor:
+    """Variance-impurity regression tree with 32 bins and no minimum gain.
+
+    Node ids are cached with the binned rows (``cacheNodeIds``) so deep trees
+    do not re-walk every tree level per pass; that cache is checkpointed every
+    10 levels into the session's checkpoint folder, which cuts its lineage.
+    """
     return DecisionTreeRegressor(
         featuresCol="features_vec", labelCol=label, predictionCol="prediction",
         maxDepth=depth, maxBins=32, minInstancesPerNode=1, minInfoGain=0.0,
-        impurity="variance", seed=seed)
+        impurity="variance", seed=seed, cacheNodeIds=True, checkpointInterval=10)
 
 
 def fit_tree(train: DataFrame, depth: int = 5, seed: int = 42,
