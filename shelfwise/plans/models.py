@@ -47,10 +47,9 @@ def features_mean_vector(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("v").alias("mean"), F.min("v").alias("min"), F.max("v").alias("max"),
         F.count(F.lit(1)).alias("n"))
     checked = stats.crossJoin(F.broadcast(sizes))
-    guard = F.when(F.col("_lo") != F.col("_hi"),
-                   F.raise_error(F.lit("feature vectors of differing lengths")))
-    return checked.select(F.coalesce(guard.cast("int"), F.col("pos")).cast("int").alias("pos"),
-                          "mean", "min", "max", "n")
+    pos = F.when(F.col("_lo") != F.col("_hi"),
+                 F.raise_error(F.lit("feature vectors of differing lengths"))).otherwise(F.col("pos"))
+    return checked.select(pos.cast("int").alias("pos"), "mean", "min", "max", "n")
 
 
 def feature_table_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,3 +175,13 @@ def test_model_reports_run_matches_the_reports(spark, sf001):
     assert {f for r, f in by if r == "task_8"} == {
         "test_rmse", "chosen_depth", "valid_rmse_depth_5", "valid_rmse_depth_7",
         "valid_rmse_depth_9", "valid_rmse_depth_12"}
+
+
+def test_features_mean_vector_rejects_ragged_vectors(spark):
+    from tests.handmade import write_tables
+    # Made-up feature rows of two different lengths.
+    ragged = """SELECT * FROM VALUES (CAST(1 AS BIGINT), array(1.0D, 2.0D), 3.0D),
+                (CAST(2 AS BIGINT), array(1.0D), 4.0D) AS t(row_id, features, overall)"""
+    data_dir = write_tables(spark, {"ml_features_train": ragged})
+    with pytest.raises(Exception, match="differing lengths"):
+        models.features_mean_vector(spark, data_dir).collect()
