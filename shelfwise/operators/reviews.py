@@ -38,9 +38,10 @@ def top_helpful(review: DataFrame, k: int = 3) -> DataFrame:
     best = narrow.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("asin").orderBy(*keys, F.col("_h")))
     ).where(F.col("_rn") <= k).select("asin", "_h")
-    # Deduplicating with the hash still present reuses the semi-join's
-    # partitioning by (asin, _h); equal rows have equal hashes.
-    candidates = rows.join(best, ["asin", "_h"], "left_semi").dropDuplicates().drop("_h")
+    # The semi-join's hot keys (a review copied many times) may be split by
+    # adaptive skew handling; deduplicating in a separate aggregate keeps that
+    # possible and folds the copies map-side before its own shuffle.
+    candidates = rows.join(best, ["asin", "_h"], "left_semi").drop("_h").dropDuplicates()
     by_product = Window.partitionBy("asin").orderBy(*keys)
     ranked = candidates.withColumn("rank", F.row_number().over(by_product)).where(F.col("rank") <= k)
     return ranked.select("asin", F.col("rank").cast("int").alias("rank"), "reviewerID",
