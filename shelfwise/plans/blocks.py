@@ -149,7 +149,7 @@ def vector_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("pos").cast("int").alias("pos"), "mean")
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 LOAD_TABLE_SQL = "SELECT * FROM product"
 

@@ -110,7 +110,7 @@ def catalog_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_products(spark, table_path, read_table(spark, data_dir, "product"))
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 CATALOG_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY asin) AS INTEGER) AS pos, asin

@@ -84,7 +84,7 @@ def price_median_approx(spark: SparkSession, data_dir: str,
     return sketches.approx_median(_product(spark, data_dir), "price", relative_error)
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 SALES_RANK_ENTRIES_SQL = """
 SELECT asin, CAST(i AS INTEGER) AS pos, map_keys(salesRank)[i] AS category,

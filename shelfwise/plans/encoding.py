@@ -68,7 +68,7 @@ def category_encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_report(spark, data_dir, "task_6", category_encoding_report_of(spark, data_dir))
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 CATEGORY_INDEX_SQL = """
 WITH c AS (SELECT category, count(*) AS frequency FROM product_processed

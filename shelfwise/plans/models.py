@@ -171,7 +171,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, depth: int = 5)
                                  "pos int, importance double")
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 KEYED_TRAIN_VALID_SPLIT_SQL = """
 SELECT row_id,

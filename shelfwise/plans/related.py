@@ -43,7 +43,7 @@ def bought_together_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.bundle_price(_product(spark, data_dir))
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 RELATED_EDGES_SQL = """
 WITH r AS (SELECT asin, unnest(map_keys(related)) AS relation,

@@ -166,7 +166,7 @@ def product_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_table(spark, data_dir, "product_feature_table", table)
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 CATALOG_OVERVIEW_SQL = """
 SELECT count(*) AS count_total, avg(price) AS mean_price FROM product

@@ -244,7 +244,7 @@ def late_review_detection(spark: SparkSession, data_dir: str, threshold_days: in
     return reviews.late_reviews(_review(spark, data_dir), threshold_days)
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 _DAY = "(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER))"
 

@@ -142,7 +142,7 @@ def embedding_cosine_top_k(spark: SparkSession, data_dir: str,
     return text.cosine_top_k(table, probe_rows, "vec_id", "embedding", k)
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 TITLE_VOCABULARY_SQL = """
 SELECT w AS word, count(*) AS occurrences

@@ -227,7 +227,7 @@ def review_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REVIEW).parquet(f"{folder}/table")
 
 
-# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+# ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 RATING_STATS_STREAM_SQL = """
 SELECT asin, count(*) AS numReviews, count(overall) AS countRating, avg(overall) AS meanRating
