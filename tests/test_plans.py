@@ -74,3 +74,12 @@ def test_job_registry_and_command_line(capsys):
     assert len(JOBS) >= 74 and all(callable(f) for f in JOBS.values())
     assert main(["list"]) == 0
     assert "rating_report" in capsys.readouterr().out.split()
+
+
+def test_command_line_runs_a_job_and_writes_its_output(spark, sf001, capsys):
+    import tempfile
+    from shelfwise.__main__ import main
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/preview"
+    assert main(["run", "catalog_preview", sf001, "--output", out, "--param", "n=3"]) == 0
+    assert spark.read.parquet(out).count() == 3
+    assert "pos" in capsys.readouterr().out
