@@ -38,12 +38,15 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for saved reports, tables, models and stream checkpoints.
 
-    It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the one
-    set on the SparkContext); when neither is set, the SQL warehouse folder.
+    It is the cluster's configured checkpoint folder (``spark.checkpoint.dir``),
+    which stays the same across sessions, so a restarted job finds what an
+    earlier one saved. (The SparkContext's own checkpoint folder adds a fresh
+    subfolder per context and is used only when nothing is configured.)
+    Without either, the SQL warehouse folder is used.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/shelfwise"

@@ -261,3 +261,13 @@ def test_late_reviews_continue_across_files(spark, sf001):
     as_whole = {r["source_row"] + (half if r["source_file"].endswith("part-1.parquet") else 0)
                 for r in got}
     assert as_whole == whole
+
+
+def test_work_folder_is_the_configured_checkpoint_base(spark):
+    from shelfwise.session import work_root
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    root = work_root(spark)
+    if configured:
+        assert root == configured.rstrip("/") + "/shelfwise"
+    else:
+        assert root.endswith("/shelfwise")
