@@ -35,6 +35,11 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
     return builder.getOrCreate()
 
 
+#: Layout version of everything saved under the work folder. Saves of another
+#: layout sit in another folder, so a resumed run never reads them.
+SAVE_LAYOUT = "layout-1"
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for saved reports, tables, models and stream checkpoints.
 
@@ -49,7 +54,7 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/") + "/shelfwise"
+    return f"{root.rstrip('/')}/shelfwise/{SAVE_LAYOUT}"
 
 
 def run_folder(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -268,6 +268,6 @@ def test_work_folder_is_the_configured_checkpoint_base(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None)
     root = work_root(spark)
     if configured:
-        assert root == configured.rstrip("/") + "/shelfwise"
+        assert root.startswith(configured.rstrip("/") + "/shelfwise/")
     else:
-        assert root.endswith("/shelfwise")
+        assert "/shelfwise/" in root
