@@ -61,12 +61,12 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` (one Parquet file or folder) under ``data_dir``."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` (one file or folder, ``<name>.<fmt>``) under ``data_dir``."""
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.format(fmt).schema(SCHEMAS[name]).load(table_path(data_dir, name))
+    return spark.read.format(fmt).schema(SCHEMAS[name]).load(table_path(data_dir, name, fmt))

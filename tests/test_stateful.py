@@ -277,7 +277,7 @@ def test_tables_read_from_json_with_the_declared_schema(spark, sf001):
     from shelfwise.sources.tables import read_table
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     parquet = read_table(spark, sf001, "review")
-    parquet.write.json(f"{folder}/review.parquet")
+    parquet.write.json(f"{folder}/review.json")
     as_json = read_table(spark, folder, "review", fmt="json")
     assert as_json.schema == parquet.schema
     assert as_json.exceptAll(parquet).count() == 0 and parquet.exceptAll(as_json).count() == 0
