@@ -46,6 +46,15 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def _has_norm(col: str) -> Column:
+    """Non-NULL vector without NULL or NaN elements and with a non-zero
+    element, i.e. a usable, non-zero norm. Cheaper than computing the norm in
+    the filter, which the optimizer would otherwise evaluate twice."""
+    return (F.col(col).isNotNull()
+            & ~F.exists(col, lambda x: x.isNull() | F.isnan(x))
+            & F.exists(col, lambda x: x != 0))
+
+
 def cosine_top_k(vectors: DataFrame, probes: DataFrame, id_col: str, vec_col: str,
                  k: int = 10) -> DataFrame:
     """For each probe, the ``k`` most cosine-similar other vectors.
@@ -57,15 +66,12 @@ def cosine_top_k(vectors: DataFrame, probes: DataFrame, id_col: str, vec_col: st
     returned. Ties go to the smaller id. The rank filter lets Spark keep only k
     rows per probe on each partition before the shuffle.
     """
-    usable = vectors.where(
-        F.col(vec_col).isNotNull() & ~F.exists(vec_col, lambda x: x.isNull())
-    ).select(id_col, F.transform(vec_col, lambda x: x.cast("double")).alias("_v"))
-    usable = usable.withColumn("_norm", F.sqrt(_dot(F.col("_v"), F.col("_v")))).where(
-        F.col("_norm") > 0)
-    p = probes.where(
-        F.col("probe_vec").isNotNull() & ~F.exists("probe_vec", lambda x: x.isNull())
-    ).select("probe_id", F.transform("probe_vec", lambda x: x.cast("double")).alias("_p"))
-    p = p.withColumn("_pnorm", F.sqrt(_dot(F.col("_p"), F.col("_p")))).where(F.col("_pnorm") > 0)
+    usable = vectors.where(_has_norm(vec_col)).select(
+        id_col, F.transform(vec_col, lambda x: x.cast("double")).alias("_v"))
+    usable = usable.withColumn("_norm", F.sqrt(_dot(F.col("_v"), F.col("_v"))))
+    p = probes.where(_has_norm("probe_vec")).select(
+        "probe_id", F.transform("probe_vec", lambda x: x.cast("double")).alias("_p"))
+    p = p.withColumn("_pnorm", F.sqrt(_dot(F.col("_p"), F.col("_p"))))
     pairs = usable.crossJoin(F.broadcast(p)).where(
         (F.size("_v") == F.size("_p")) & (F.col(id_col) != F.col("probe_id")))
     scored = pairs.select(
