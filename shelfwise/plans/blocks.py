@@ -96,26 +96,32 @@ def unmatched_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of review rows, repeats counted."""
     return _review(spark, data_dir).agg(stats.row_count().alias("n_rows"))
 
 
 def column_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the non-NULL listed prices."""
     return _product(spark, data_dir).agg(stats.column_mean("price").alias("mean_price"))
 
 
 def column_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample variance of the non-NULL listed prices."""
     return _product(spark, data_dir).agg(stats.column_variance("price").alias("variance_price"))
 
 
 def null_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of catalogue rows without a price."""
     return _product(spark, data_dir).agg(stats.null_count("price").alias("numNulls_price"))
 
 
 def distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct non-NULL titles."""
     return _product(spark, data_dir).agg(stats.distinct_count("title").alias("countDistinct_title"))
 
 
 def match_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of catalogue rows whose title reads 'unknown'."""
     return _product(spark, data_dir).agg(
         stats.match_count("title", "unknown").alias("numUnknown_title"))
 

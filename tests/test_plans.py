@@ -83,3 +83,10 @@ def test_command_line_runs_a_job_and_writes_its_output(spark, sf001, capsys):
     assert main(["run", "catalog_preview", sf001, "--output", out, "--param", "n=3"]) == 0
     assert spark.read.parquet(out).count() == 3
     assert "pos" in capsys.readouterr().out
+
+
+def test_every_job_says_what_it_does():
+    from shelfwise.jobs import BLOCKS, JOBS
+    missing = [name for name, job in {**JOBS, **BLOCKS}.items()
+               if not (job.__doc__ or "").strip()]
+    assert missing == []
