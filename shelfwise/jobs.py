@@ -91,6 +91,7 @@ JOBS: dict[str, Job] = {
     "rating_stats_stream": review_streams.rating_stats_stream,
     "review_dedup_stream": review_streams.review_dedup_stream,
     "daily_review_stream": review_streams.daily_review_stream,
+    "top_products_stream": review_streams.top_products_stream,
 }
 
 #: Single building blocks run over the real tables (see ``plans.blocks``).

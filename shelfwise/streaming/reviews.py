@@ -165,6 +165,17 @@ def daily_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.try_divide("rating_sum", "n_rated").alias("mean_rating"))
 
 
+def top_products_stream(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
+    """Products holding at least ``support`` of all reviews received so far,
+    with their review counts, kept current from the review stream (the
+    per-product counts of :func:`rating_stats_stream`)."""
+    stats = rating_stats_stream(spark, data_dir)
+    total = stats.agg(F.sum("numReviews").alias("_total"))
+    return stats.crossJoin(F.broadcast(total)).where(
+        F.col("numReviews") >= F.lit(support) * F.col("_total")
+    ).select("asin", F.col("numReviews").alias("est_reviews"))
+
+
 def row_digest(df: DataFrame) -> F.Column:
     """SHA-256 of a row's JSON form: a compact key for "all columns equal"
     (NULL fields are left out of the JSON, so NULL equals NULL)."""
@@ -243,3 +254,8 @@ FROM review GROUP BY 1
 REVIEW_DEDUP_STREAM_SQL = """
 SELECT DISTINCT * FROM review
 """
+
+TOP_PRODUCTS_STREAM_SQL = """
+SELECT asin, count(*) AS est_reviews FROM review GROUP BY asin
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM review)
+"""
