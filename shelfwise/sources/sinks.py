@@ -85,9 +85,12 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version under ``path``, or None."""
-    done = [p for n, p in numbered_dirs(spark, path, "version") if is_saved(spark, p)]
-    return done[-1] if done else None
+    """Folder of the newest complete version under ``path``, or None. Versions
+    are checked from the newest down, so the cost does not grow with history."""
+    for _, folder in reversed(numbered_dirs(spark, path, "version")):
+        if is_saved(spark, folder):
+            return folder
+    return None
 
 
 def write_version(spark: SparkSession, df: DataFrame, path: str,

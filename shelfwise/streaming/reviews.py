@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import utc_date
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import (
-    committed_attempt, committed_versions, is_directory, is_saved, numbered_dirs)
+    committed_attempt, is_directory, is_saved, latest_version, numbered_dirs)
 from shelfwise.sources.tables import REVIEW, table_path
 
 
@@ -75,10 +75,10 @@ def _epoch_of(path: str) -> int:
 
 def _snapshot(spark: SparkSession, folder: str) -> tuple[int, str | None]:
     """Newest complete snapshot: (last epoch it covers, its folder)."""
-    done = committed_versions(spark, f"{folder}/snapshot")
-    if not done:
+    latest = latest_version(spark, f"{folder}/snapshot")
+    if latest is None:
         return -1, None
-    return done[-1], f"{folder}/snapshot/version={done[-1]}"
+    return int(latest.rsplit("version=", 1)[1]), latest
 
 
 def _current_rows(spark: SparkSession, folder: str, key: str, schema: str):
