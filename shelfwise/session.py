@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import re
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job here is written for. Adaptive execution re-plans joins at
 #: run time (broadcast only when the measured side is small, split skewed
@@ -57,7 +58,43 @@ def work_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/shelfwise/{SAVE_LAYOUT}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure the session has a checkpoint folder.
+
+    A configured folder (``spark.checkpoint.dir``) is used as it is. Without
+    one, a local session gets a temporary folder; on a cluster that folder
+    would lie on one machine only, so the setting is required there.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="run-")
+    context.setCheckpointDir(root)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there, so
+    that a lost executor costs no recomputation of what came before."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI. A path that names its store stays as given;
+    any other is resolved the way Spark's readers resolve it."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*://", path):
+        return path.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)).toString().rstrip("/")
+
+
 def run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Folder of one job on one input folder, stable across restarts."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    """Folder of one job on one input folder, stable across restarts and
+    independent of the working directory for inputs given as URIs."""
+    tag = hashlib.sha1(qualified_path(spark, data_dir).encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{tag}"
