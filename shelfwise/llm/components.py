@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.session import checkpointed
 
 #: Rows of a two-column key table that may be broadcast (about 16 bytes each).
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 200_000
 
 
 def sized(table: DataFrame, rows: int | None = None) -> DataFrame:
