@@ -2,8 +2,9 @@
 
 A document is the set of its distinct word shingles. Each set gets 128 minima;
 groups of minima (bands) that agree make candidates, of which only the two
-lowest bits per minimum are kept for a quick similarity estimate. Pairs that
-pass the estimate are confirmed on their full shingle sets.
+lowest bits per minimum are kept for a quick similarity estimate. A bitmap of
+the set bounds the similarity from above. Pairs that pass both are confirmed on
+their full shingle sets.
 
 Work follows the number of texts, not of pairs. Texts with the same shingles
 are one set from the start. Inside a band's bucket every set is first compared
@@ -28,6 +29,8 @@ from shelfwise.llm.textbytes import mix, shingle_sets
 from shelfwise.session import checkpointed
 
 HASHES = 128
+#: 64-bit words of the bitmap in which each shingle sets one bit.
+MAP_WORDS = 16
 #: Chance that a pair exactly at the threshold shares no band.
 BAND_MISS = 1e-5
 #: Standard errors by which an estimate may fall short before a pair is dropped.
@@ -35,7 +38,9 @@ ESTIMATE_MARGIN = 5.5
 
 _FACTORS = np.random.default_rng(128).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 _SIGNATURE = ("doc_id long, n_shingles long, set_a long, set_b long, "
-              "bands array<long>, b0 long, b1 long, b2 long, b3 long")
+              "bands array<long>, b0 long, b1 long, b2 long, b3 long, marks array<long>")
+#: What a set is compared by before its shingles are read.
+_SKETCH = ["n_shingles", "b0", "b1", "b2", "b3", "marks"]
 
 
 def band_rows(similarity: float) -> int:
@@ -59,9 +64,11 @@ def _signatures(docs: DataFrame, shingle_words: int, rows: int) -> DataFrame:
             n = batch.num_rows
             least = np.zeros((n, HASHES), dtype=np.uint64)
             about = np.zeros((3, n), dtype=np.uint64)
+            marks = np.zeros((n, MAP_WORDS * 64), dtype=np.uint8)
             for i, shingles in enumerate(shingle_sets(batch.column(1), shingle_words)):
                 if len(shingles):
                     least[i] = _minima(shingles)
+                    marks[i, shingles % np.uint64(MAP_WORDS * 64)] = 1
                     about[:, i] = len(shingles), shingles.sum(), np.bitwise_xor.reduce(mix(shingles))
             bands = least[:, :HASHES // rows * rows].reshape(n, -1, rows)
             bands = mix((bands * places).sum(axis=2) + np.arange(bands.shape[1], dtype=np.uint64))
@@ -73,8 +80,10 @@ def _signatures(docs: DataFrame, shingle_words: int, rows: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(x.view(np.int64)) for x in about),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[some].ravel().view(np.int64))),
-                 *(pa.array(np.ascontiguousarray(plane[:, k])) for plane in planes for k in (0, 1))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "b0", "b1", "b2", "b3"])
+                 *(pa.array(np.ascontiguousarray(plane[:, k])) for plane in planes for k in (0, 1)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * MAP_WORDS),
+                                          pa.array(np.packbits(marks, axis=1).view(np.int64).ravel()))],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "b0", "b1", "b2", "b3", "marks"])
 
     return docs.mapInArrow(sign, _SIGNATURE)
 
@@ -88,6 +97,18 @@ def estimated_similarity(x: str, y: str) -> Column:
     return 1 - unequal / (HASHES * 0.75)
 
 
+def most_similar(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can reach ``percent``. A bit that only one of the bitmaps
+    has stands for at least one shingle that the other set lacks."""
+    def shared(own: str, other: str) -> Column:
+        only = sum((F.bit_count(F.col(f"{own}marks")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}marks")[i])))
+                    for i in range(MAP_WORDS)), F.lit(0))
+        return F.col(f"{own}n_shingles") - only
+
+    common = F.least(shared(x, y), shared(y, x))
+    return 100 * common >= percent * (F.col(f"{x}n_shingles") + F.col(f"{y}n_shingles") - common)
+
+
 def _least_estimate(similarity: float) -> float:
     agree = similarity + (1 - similarity) / 4
     return similarity - ESTIMATE_MARGIN * math.sqrt(agree * (1 - agree) / HASHES) / 0.75
@@ -128,17 +149,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     same = F.struct("set_a", "set_b", "n_shingles").alias("same")
     sets = checkpointed(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "bands", "b0", "b1", "b2", "b3")).alias("first"), F.count("*").alias("copies"))
-        .select(same, "copies", "first.*"))
-    bits = sets.select("doc_id", "b0", "b1", "b2", "b3")
-    sides = lambda name: bits.select(F.col("doc_id").alias(name), *(F.col(f"b{k}").alias(f"{name}b{k}") for k in range(4)))
+        .agg(F.min(F.struct("doc_id", "bands", *_SKETCH[1:])).alias("first"), F.count("*").alias("copies"))
+        .select(same, "n_shingles", "copies", "first.*"))
+    sketches = sets.select("doc_id", *_SKETCH)
+    named = lambda name: [F.col(c).alias(name + c) for c in _SKETCH]
+    sides = lambda name: sketches.select(F.col("doc_id").alias(name), *named(name))
 
     in_band = sets.select("doc_id", F.explode("bands").alias("band"))
     heads = (in_band.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
              .select(F.struct("band").alias("k"), "head"))
     shared = checkpointed(in_band.select(F.struct("band").alias("k"), "band", "doc_id").join(heads, "k")
                           .select("band", "doc_id", "head"))
-    likely = estimated_similarity("a", "b") >= _least_estimate(percent / 100)
+    likely = ((estimated_similarity("a", "b") >= _least_estimate(percent / 100))
+              & most_similar("a", "b", percent))
 
     def estimated(pairs: DataFrame) -> DataFrame:
         return checkpointed(pairs.join(sides("a"), "a").join(sides("b"), "b").where(likely).select("a", "b"))
@@ -151,11 +174,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     label = lambda name, to: found.select(F.col("node").alias(name), F.col("component").alias(to))
     placed = (shared.join(label("doc_id", "own"), "doc_id", "left").join(label("head", "main"), "head", "left")
               .select("band", "doc_id", "head", F.coalesce("own", "doc_id").alias("own"),
-                      F.coalesce("main", "head").alias("main")).join(bits, "doc_id"))
+                      F.coalesce("main", "head").alias("main")).join(sketches, "doc_id"))
     side = lambda rows, name: rows.select(
         F.struct("band").alias("k"), F.col("doc_id").alias(name), F.col("own").alias(f"own_{name}"),
         F.col("head").alias(f"head_{name}"), F.col("main").alias(f"main_{name}"),
-        *(F.col(f"b{k}").alias(f"{name}b{k}") for k in range(4)))
+        *named(name))
     placed = checkpointed(placed)
     apart = side(placed.where("own != main"), "a")
     rest = (apart.join(side(placed.where("doc_id != head"), "b"), "k")
