@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import sized
 from shelfwise.llm.tokenizing import encoder, tokenizer_file, tokenizer_version
-from shelfwise.session import checkpointed, work_root
+from shelfwise.session import checkpointed, run_folder
 from shelfwise.sources.sinks import is_directory
 
 _CACHE = "digest binary, n_tokens long"
@@ -67,7 +67,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
-    """Size and token count of every document, and whether it exceeds ``limit`` tokens."""
+    """Size and token count of every document, and whether it exceeds ``limit`` tokens.
+
+    The cache belongs to the data folder: later runs encode what is new there.
+    """
     counts = count_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file(),
-                          f"{work_root(spark)}/token_counts")
+                          run_folder(spark, "token_counts", data_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
