@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shelfwise.llm.components import sized
 from shelfwise.llm.textbytes import mix, text_slices
 from shelfwise.session import checkpointed
 
@@ -109,8 +110,13 @@ def fit_language_filter(docs: DataFrame, learn: Column | None = None) -> Languag
     """
     usable = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     usable = usable if learn is None else usable.where(learn)
-    order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
+    # Of a large language, a hash keeps about twice the sample before rows are ranked.
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("docs"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    order = W.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = (usable.select("doc_id", "lang", place.alias("place")).join(sized(checkpointed(sizes)), "lang")
+              .where(F.col("place") * F.col("docs") < 2 * SAMPLE_DOCS + 100)
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
               .select("doc_id", "lang"))  # bounded by the sample size
     sample = usable.select("doc_id", "lang", "text").join(F.broadcast(checkpointed(chosen)), ["doc_id", "lang"], "left_semi")
 
