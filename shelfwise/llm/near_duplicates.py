@@ -29,6 +29,8 @@ from shelfwise.llm.textbytes import mix, shingle_sets
 from shelfwise.session import checkpointed
 
 HASHES = 128
+#: Rows whose signatures are made at once.
+BATCH_ROWS = 1000
 #: 64-bit words of the bitmap in which each shingle sets one bit.
 MAP_WORDS = 16
 #: Chance that a pair exactly at the threshold shares no band.
@@ -60,7 +62,7 @@ def _signatures(docs: DataFrame, shingle_words: int, rows: int) -> DataFrame:
     places = _FACTORS[:rows]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             n = batch.num_rows
             least = np.zeros((n, HASHES), dtype=np.uint64)
             about = np.zeros((3, n), dtype=np.uint64)

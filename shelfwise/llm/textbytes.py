@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes worked on at once; numpy needs about 40 times this much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _MASK = (1 << 64) - 1
 _MULTIPLIER = 0x9E3779B97F4A7C15

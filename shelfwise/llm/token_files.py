@@ -32,7 +32,7 @@ MAGIC = b"TOKS8B01"
 #: Id appended to every document.
 END_ID = 2
 #: Token ids in a segment, but for the last document that fits in it.
-SEGMENT_IDS = 4 << 20
+SEGMENT_IDS = 1 << 20
 
 
 def pack_segment(doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> bytes:
@@ -99,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     (token ids before it in the whole corpus), ``n_tokens`` and ``ids_crc32``
     (unsigned CRC-32 of its ids as little-endian 32-bit integers)."""
     saved = spark.read.schema("segment long, n_ids long, data binary").parquet(folder)
-    # One small row per few million ids.
+    # One small row per million ids.
     before = W.orderBy("segment").rowsBetween(W.unboundedPreceding, -1)
     offsets = saved.select("segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("offset"))
 
