@@ -36,7 +36,8 @@ def one_hot(df: DataFrame, col: str = "category", keep: tuple[str, ...] = ("asin
     """Each row with its category index and a K-wide one-hot list (no slot dropped)."""
     index = category_index(df, col)
     width = index.agg(F.count(F.lit(1)).alias("_k"))
-    rows = df.select(*keep, col).join(index.select(col, "categoryIndex"), col, "inner")
+    # Every output row holds one value per category, so the index fits wherever a row does.
+    rows = df.select(*keep, col).join(F.broadcast(index.select(col, "categoryIndex")), col, "inner")
     rows = rows.crossJoin(F.broadcast(width))
     hot = F.transform(
         F.sequence(F.lit(0), F.col("_k") - 1),

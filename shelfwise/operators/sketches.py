@@ -33,16 +33,15 @@ def grouped_quartiles(df: DataFrame, group: str, col: str,
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, col: str,
-                            rsd: float = 0.02) -> DataFrame:
-    """Per key: exact row count and a HyperLogLog++ estimate of distinct ``col``.
+                            lg_k: int = 12) -> DataFrame:
+    """Per key: exact row count and a HyperLogLog estimate of distinct ``col``.
 
-    ``rsd`` 0.02 gives 4096 registers (standard error about 1.6%), so estimates
-    are within 5% on all but a fraction of a percent of keys; small counts
-    are nearly exact through the linear-counting range.
+    ``lg_k`` 12 gives 4096 registers (standard error about 1.6%). The sketch
+    lists its first values, so small counts are exact.
     """
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_reviews"),
-        F.approx_count_distinct(col, rsd).alias("est_reviewers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias("est_reviewers"),
     )
 
 

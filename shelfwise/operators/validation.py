@@ -80,14 +80,17 @@ def feature_rules(width: Column) -> list[tuple[str, Column]]:
 def feature_table_failures(train: DataFrame, test: DataFrame) -> DataFrame:
     """Failing example rows of both feature tables: source, row_id, first reason.
 
-    ``repeated_id`` needs how often each id occurs across both tables; that is
-    a grouped count joined back on the id (adaptive skew handling splits a
-    heavily repeated id).
+    ``repeated_id`` needs how often each id occurs across both tables. Vectors are
+    checked first and left behind, and only repeated ids are joined back, so no
+    vector is shuffled and the joined side is normally tiny.
     """
     both = train.withColumn("source", F.lit("train")).unionByName(
         test.withColumn("source", F.lit("test")))
-    id_rows = both.groupBy("row_id").agg(F.count(F.lit(1)).alias("_id_rows"))
+    repeated = (both.groupBy("row_id").agg(F.count(F.lit(1)).alias("_id_rows"))
+                .where("_id_rows > 1 AND row_id IS NOT NULL"))
     width = majority_width(train)
-    tagged = both.join(id_rows, "row_id", "left").crossJoin(F.broadcast(width))
-    tagged = tag(tagged, feature_rules(F.col("W")))
+    *row_rules, repeated_rule = feature_rules(F.col("W"))
+    checked = tag(both.crossJoin(F.broadcast(width)), row_rules).select("source", "row_id", "reason")
+    tagged = tag(checked.join(repeated, "row_id", "left"), [repeated_rule], "_repeated")
+    tagged = tagged.withColumn("reason", F.coalesce("reason", "_repeated"))
     return tagged.where(F.col("reason").isNotNull()).select("source", "row_id", "reason")

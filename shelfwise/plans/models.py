@@ -32,10 +32,11 @@ def keyed_train_valid_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of always predicting the mean training rating."""
     mu = _train(spark, data_dir).agg(F.avg("overall").alias("train_mean"))
-    test = _test(spark, data_dir).crossJoin(F.broadcast(mu))
-    return test.groupBy("train_mean").agg(
+    # A global aggregate gives its row for an empty test table too.
+    scored = _test(spark, data_dir).crossJoin(F.broadcast(mu)).agg(
         F.sqrt(F.avg(F.pow(F.col("overall") - F.col("train_mean"), 2))).alias("test_rmse"),
         F.count(F.lit(1)).alias("n_test"))
+    return mu.crossJoin(F.broadcast(scored))
 
 
 def features_mean_vector(spark: SparkSession, data_dir: str) -> DataFrame:

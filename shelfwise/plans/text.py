@@ -37,10 +37,12 @@ def title_vocabulary(spark: SparkSession, data_dir: str, min_count: int = MIN_CO
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT,
-                       partitions: int = 4) -> Word2VecModel | None:
+                       partitions: int | None = None) -> Word2VecModel | None:
     """Fit and save the title embedding model; None when no token reaches
-    ``min_count`` (MLlib cannot train on an empty vocabulary)."""
+    ``min_count`` (MLlib cannot train on an empty vocabulary). Trains in
+    ``partitions`` tasks, by default one per input split and four at least."""
     tokens = _tokens(spark, data_dir)
+    partitions = partitions or max(4, tokens.rdd.getNumPartitions())
     if text.vocabulary(tokens, "titleArray", min_count).limit(1).count() == 0:
         return None
     model = text.fit_word_vectors(tokens, "titleArray", min_count=min_count, partitions=partitions)

@@ -9,6 +9,8 @@ report is one record saved this way.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,6 +33,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths``: their names, lengths and modification
+    times. It changes when a file is added, replaced or removed."""
+    found = []
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
+
 def save_report(spark: SparkSession, report: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Save a one-record report as a new version under ``path`` (Parquet or JSON)."""
     return write_version(spark, report, path, one_file=True, fmt=fmt)

@@ -39,8 +39,12 @@ def review_stream(spark: SparkSession, source: str, files_per_batch: int = 100)
 
     ``source`` is normally a folder that receives new files. A single file is
     also accepted: its folder is watched for files of exactly that name.
+
+    Files count whatever their modification time, so a backfill or a copy that
+    keeps old times is not skipped.
     """
-    reader = spark.readStream.schema(REVIEW).option("maxFilesPerTrigger", files_per_batch)
+    reader = (spark.readStream.schema(REVIEW).option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", "36500d"))
     if is_directory(spark, source):
         return reader.parquet(source)
     folder, _, name = source.rstrip("/").rpartition("/")

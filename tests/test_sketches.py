@@ -45,7 +45,7 @@ def test_price_quartiles_bound(spark, sf001):
             assert _rank_ok(q, values, p, 0.01 * n + 1)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_approx_distinct_reviewers_bound(spark, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = {r["asin"]: r for r in reviews.approx_distinct_reviewers(spark, data_dir).collect()}

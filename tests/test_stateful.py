@@ -77,7 +77,7 @@ def test_feature_validation_stops_training(spark):
 
 def test_feature_reports_run_resumes(spark, sf001):
     first = {(r["report"], r["field"]): r["value"] for r in runs.feature_reports_run(spark, sf001).collect()}
-    folder = run_folder(spark, "feature_reports", sf001)
+    folder = runs.report_folder(spark, "feature_reports", sf001, runs.FEATURE_TABLES)
     versions = {t: committed_versions(spark, f"{folder}/{t}") for t in ("task_0", "task_4")}
     again = {(r["report"], r["field"]): r["value"] for r in runs.feature_reports_run(spark, sf001).collect()}
     assert first == again
@@ -88,6 +88,20 @@ def test_feature_reports_run_resumes(spark, sf001):
     assert len({k[0] for k in first}) == 5
 
 
+def test_feature_reports_follow_replaced_tables(spark, sf001, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def products(source):
+        for table in ("product", "review"):
+            shutil.copy(f"{source}/{table}.parquet", f"{folder}/{table}.parquet")
+        rows = runs.feature_reports_run(spark, folder).where("report = 'task_0' AND field = 'count_total'").collect()
+        return [r["value"] for r in rows], pq.read_metadata(f"{source}/product.parquet").num_rows
+
+    for source in (sf0001, sf001):
+        found, count = products(source)
+        assert found == [count]
+
+
 def test_late_reviews_match_brute_force(spark, sf001):
     got = {r["source_row"] for r in reviews.late_review_detection(spark, sf001).collect()}
     t = pq.read_table(f"{sf001}/review.parquet", columns=["unixReviewTime"]).to_pandas()
@@ -121,6 +135,19 @@ def test_streams_are_incremental_and_restartable(spark, sf001):
     assert streams.daily_review_stream(spark, folder).agg({"n_reviews": "sum"}).first()[0] == len(table)
 
 
+def test_streams_take_files_with_old_modification_times(spark, sf001):
+    folder, table, half = _stream_dir(spark, sf001)
+    jobs = {streams.rating_stats_stream: "numReviews", streams.daily_review_stream: "n_reviews"}
+    for job in jobs:
+        job(spark, folder)
+    late = f"{folder}/review.parquet/part-1.parquet"
+    table.iloc[half:].to_parquet(late, index=False)
+    month_ago = os.path.getmtime(late) - 30 * 86400
+    os.utime(late, (month_ago, month_ago))
+    for job, count in jobs.items():
+        assert job(spark, folder).agg({count: "sum"}).first()[0] == len(table)
+
+
 def test_stream_results_match_sql_after_two_batches(spark, sf001):
     folder, table, half = _stream_dir(spark, sf001)
     streams.rating_stats_stream(spark, folder)
