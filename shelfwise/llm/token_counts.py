@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import sized
 from shelfwise.llm.tokenizing import encoder, tokenizer_file, tokenizer_version
 from shelfwise.session import checkpointed, run_folder
 from shelfwise.sources.sinks import is_directory
@@ -54,9 +53,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(counts))],
                                                  names=["digest", "n_tokens"])
 
+    # A first run misses nearly every text, a later one few: Spark picks the join by
+    # the measured size of the misses.
     if not misses.isEmpty():
         # Of rows that repeat both id and text, each is encoded; their counts agree.
-        wanted = sized(misses.select(F.col("doc_id").alias("first"), F.col("digest").alias("wanted")))
+        wanted = misses.select(F.col("doc_id").alias("first"), F.col("digest").alias("wanted"))
         texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("digest") == F.col("wanted")),
                           "left_semi")
         texts.select("digest", "text").mapInArrow(count, _CACHE).write.mode("append").parquet(folder)
