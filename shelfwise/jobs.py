@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "duplicate_reviews": reviews.duplicate_reviews,
     "review_validation": reviews.review_validation,
     "review_partitioned_store": reviews.review_partitioned_store,
+    "saved_version_retention": reviews.saved_version_retention,
     "approx_distinct_reviewers": reviews.approx_distinct_reviewers,
     "approx_top_products": reviews.approx_top_products,
     "late_review_detection": reviews.late_review_detection,

@@ -31,11 +31,21 @@ def _empty_check(field: T.StructField) -> F.Column:
     return F.lit(False)
 
 
+def _short_key(field: T.StructField) -> F.Column:
+    """The column, with texts of 64 characters or more replaced by their SHA-256
+    digest. All digests have 64 characters, so none equals a text that stays."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return F.when(F.length(c) >= 64, F.sha2(c, 256)).otherwise(c)
+    return c
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, NULLs, empties ('' or empty list or map) and
     exact distinct non-NULL values (NULL for nested columns).
 
-    All counts come from a single aggregate over the table.
+    All counts come from a single aggregate over the table, which shuffles
+    digests in place of long texts.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -43,7 +53,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
         aggs.append(F.count_if(F.coalesce(_empty_check(f), F.lit(False))).alias(f"e{i}"))
         if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}"))
+            aggs.append(F.count_distinct(_short_key(f)).alias(f"d{i}"))
     wide = df.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):

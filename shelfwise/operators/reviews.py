@@ -48,6 +48,10 @@ def top_helpful(review: DataFrame, k: int = 3) -> DataFrame:
                          "helpful_votes", "total_votes", "overall", "unixReviewTime")
 
 
+#: Input files whose positions are broadcast; with more, they are joined by shuffle.
+MAX_BROADCAST_FILES = 100_000
+
+
 def late_reviews(review: DataFrame, threshold_days: int = 30, neighbours: int = 21,
                  block_bits: int = 16) -> DataFrame:
     """Reviews dated at least ``threshold_days`` before the time they arrived.
@@ -59,40 +63,41 @@ def late_reviews(review: DataFrame, threshold_days: int = 30, neighbours: int =
     just before it; the median ignores the odd review dated far off, so one
     stray row does not mark all rows after it as late.
 
-    The window frame holds at most ``neighbours`` values, so the median is
-    taken from a short sorted list. The rows of a file are cut into blocks of
-    ``2**block_bits`` positions and each block is windowed on its own. The last
-    ``neighbours`` rows of every block are copied into the next block as
-    context only (the last rows of a file into the first block of the next
-    file), so block and file edges see the same predecessors as any other row.
-    No task holds more than one block. Files shorter than ``neighbours`` rows
-    pass on only their own rows as context.
+    Reviews are numbered across all files and cut into blocks of
+    ``2**block_bits`` numbers, each windowed on its own. The last ``neighbours``
+    rows of a block are copied into the next one as context only, so a block's
+    first rows see the same predecessors as any other row. How the reviews are
+    spread over files therefore changes nothing, and no task holds more than
+    one block. The window frame holds at most ``neighbours`` values, so the
+    median is taken from a short sorted list.
     """
     w = neighbours
     size = 1 << block_bits
+    if size < w:
+        raise ValueError("a block must hold at least as many reviews as the median takes")
     rows = review.select(
         "reviewerID", "asin", utc_date("unixReviewTime").alias("review_day"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.row_index").alias("source_row"),
     )
-    files = rows.groupBy("_mtime", "source_file").agg(F.max("source_row").alias("_last"))
+    files = rows.groupBy("_mtime", "source_file").agg((F.max("source_row") + 1).alias("_n"))
     # One row per input file: the window orders files, not reviews.
-    files = files.withColumn("_fno", F.row_number().over(Window.orderBy("_mtime", "source_file")))
-    rows = rows.join(files, ["_mtime", "source_file"]).withColumns({
-        "_blk": F.shiftright("source_row", block_bits), "_ctx": F.lit(False)})
-    rows = rows.withColumns({"_pf": F.col("_fno"), "_pb": F.col("_blk")})
-    within = rows.where(F.pmod(F.col("source_row"), F.lit(size)) >= size - w).withColumns({
-        "_pb": F.col("_blk") + 1, "_ctx": F.lit(True)})
-    across = rows.where(F.col("source_row") > F.col("_last") - w).withColumns({
-        "_pf": F.col("_fno") + 1, "_pb": F.lit(0).cast("long"), "_ctx": F.lit(True)})
-    frame = Window.partitionBy("_pf", "_pb").orderBy("_fno", "source_row").rowsBetween(-w, -1)
+    earlier = Window.orderBy("_mtime", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("source_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    if len(review.inputFiles()) <= MAX_BROADCAST_FILES:
+        files = F.broadcast(files)
+    rows = rows.join(files, "source_file").withColumn("_no", F.col("_start") + F.col("source_row"))
+    rows = rows.withColumns({"_blk": F.shiftright("_no", block_bits), "_ctx": F.lit(False)})
+    context = rows.where(F.pmod("_no", F.lit(size)) >= size - w).withColumns({
+        "_blk": F.col("_blk") + 1, "_ctx": F.lit(True)})
+    frame = Window.partitionBy("_blk").orderBy("_no").rowsBetween(-w, -1)
     day_no = F.unix_date("review_day")
     recent = F.array_sort(F.collect_list(day_no).over(frame))
     n = F.size("_recent")
     middle = (F.get("_recent", F.floor((n - 1) / 2).cast("int"))
               + F.get("_recent", F.floor(n / 2).cast("int"))) / 2
-    scored = rows.unionByName(within).unionByName(across).withColumn(
+    scored = rows.unionByName(context).withColumn(
         "_recent", recent).withColumn("_arrival", F.when(n > 0, middle))
     days_late = F.floor(F.col("_arrival") - day_no)
     return scored.where(~F.col("_ctx") & (days_late >= threshold_days)).select(

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import dedup, profile, validation
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import latest_version, numbered_dirs, write_version
-from shelfwise.sources.tables import read_table
+from shelfwise.plans._io import split_by_reason
+from shelfwise.sources.sinks import latest_version, numbered_dirs, stored_bytes
+from shelfwise.sources.tables import read_table, table_path
+
+#: Catalogue bytes that one bucket of the keyed product table is meant to hold.
+BUCKET_BYTES = 256 << 20
 
 
 def catalog_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -45,15 +49,11 @@ def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows with a malformed key or an impossible price, with the
-    reason. Passing rows are written to a clean table, failing rows to a
-    quarantine table, which is returned."""
+    reason. Both kinds are stored in one pass, passing rows under
+    ``quarantined=false`` and failing rows, which are returned, under
+    ``quarantined=true``."""
     tagged = validation.tag(read_table(spark, data_dir, "product"), validation.product_rules())
-    folder = run_folder(spark, "validation", data_dir)
-    write_version(spark, tagged.where(F.col("reason").isNull()).drop("reason"),
-                  f"{folder}/product_clean")
-    quarantine = write_version(spark, tagged.where(F.col("reason").isNotNull()),
-                               f"{folder}/product_quarantine")
-    return spark.read.parquet(quarantine).select("asin", "price", "reason")
+    return split_by_reason(spark, data_dir, "product", tagged).select("asin", "price", "reason")
 
 
 def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,12 @@ def _bucketed_table(spark: SparkSession, folder: str, schema, key: str, buckets:
     return name
 
 
+def _stored_buckets(spark: SparkSession, folder: str) -> int:
+    """The number of buckets the version at ``folder`` was written with, which
+    its files carry in the description of their key column."""
+    return spark.read.parquet(folder).schema["asin"].metadata["buckets"]
+
+
 def merge_products(spark: SparkSession, table_path: str, incoming: DataFrame,
                    buckets: int = 64) -> DataFrame:
     """Upsert ``incoming`` catalogue rows into the keyed table at ``table_path``.
@@ -81,23 +87,27 @@ def merge_products(spark: SparkSession, table_path: str, incoming: DataFrame,
     the table. Rows are picked deterministically, so merging the same rows
     again yields the same table.
 
-    Every version is written bucketed by ``asin`` into ``buckets`` files, so
-    the next merge joins the stored table with the incoming keys without
-    shuffling the stored side: only the incoming rows move.
+    Every version is written bucketed by ``asin``, so the next merge joins the
+    stored table with the incoming keys without shuffling the stored side: only
+    the incoming rows move. A version has ``buckets`` buckets, or as many as the
+    one before if that had more; each version keeps its own number, so the
+    table can grow from merge to merge.
     """
     cols = incoming.columns
     latest = latest_version(spark, table_path)
     current = None
-    if latest is not None:
-        current = spark.table(_bucketed_table(spark, latest, incoming.schema, "asin", buckets))
+    if latest is not None and spark.read.schema(incoming.schema).parquet(latest).inputFiles():
+        stored = _stored_buckets(spark, latest)
+        current = spark.table(_bucketed_table(spark, latest, incoming.schema, "asin", stored))
         current = current.select(*cols)
-    merged = dedup.upsert(current, incoming, "asin")
+        buckets = max(buckets, stored)
+    merged = dedup.upsert(current, incoming, "asin").withMetadata("asin", {"buckets": buckets})
     taken = numbered_dirs(spark, table_path, "version")
     target = f"{table_path.rstrip('/')}/version={(taken[-1][0] + 1) if taken else 1}"
     (merged.repartition(buckets, "asin").write.bucketBy(buckets, "asin").sortBy("asin")
      .format("parquet").option("path", target).mode("errorifexists")
      .saveAsTable(_table_name(target)))
-    return spark.read.parquet(target).select(*cols)
+    return spark.read.schema(incoming.schema).parquet(target)
 
 
 def _table_name(folder: str) -> str:
@@ -105,9 +115,12 @@ def _table_name(folder: str) -> str:
 
 
 def catalog_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the catalogue into its keyed product table (one row per key)."""
-    table_path = f"{run_folder(spark, 'merge', data_dir)}/product_table"
-    return merge_products(spark, table_path, read_table(spark, data_dir, "product"))
+    """Merge the catalogue into its keyed product table (one row per key). The
+    table gets more buckets as the catalogue grows."""
+    folder = f"{run_folder(spark, 'merge', data_dir)}/product_table"
+    size = stored_bytes(spark, table_path(data_dir, "product"))
+    return merge_products(spark, folder, read_table(spark, data_dir, "product"),
+                          buckets=max(64, size // BUCKET_BYTES))
 
 
 # ---- SQL (DuckDB) stating the same results, used by the tests ----

@@ -9,6 +9,8 @@ reduced on each partition first.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,8 +19,9 @@ from shelfwise.functions.dates import utc_date
 from shelfwise.functions.nested import first_nested
 from shelfwise.functions.text import word_count
 from shelfwise.operators import dedup, profile, ratings, reviews, sketches, validation
-from shelfwise.session import run_folder
-from shelfwise.sources.sinks import write_version
+from shelfwise.plans._io import split_by_reason
+from shelfwise.session import checkpointed, run_folder
+from shelfwise.sources.sinks import committed_versions, write_version
 from shelfwise.sources.tables import read_table
 
 VALID_RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
@@ -188,26 +191,46 @@ def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with an invalid rating, vote pair or date text, with the reason.
-    Passing rows go to a clean table, failing rows to a quarantine table, which
-    is returned."""
+    Both kinds are stored in one pass, passing rows under ``quarantined=false``
+    and failing rows, which are returned, under ``quarantined=true``."""
     tagged = validation.tag(_review(spark, data_dir), validation.review_rules())
-    folder = run_folder(spark, "validation", data_dir)
-    write_version(spark, tagged.where(F.col("reason").isNull()).drop("reason"),
-                  f"{folder}/review_clean")
-    quarantine = write_version(spark, tagged.where(F.col("reason").isNotNull()),
-                               f"{folder}/review_quarantine")
-    return spark.read.parquet(quarantine)
+    return split_by_reason(spark, data_dir, "review", tagged)
 
 
-def review_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every review under a folder per UTC review year and report the
-    stored rows per year. A rerun writes a new complete version of the store,
-    which replaces the earlier one as the current store."""
+def stored_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews as stored under a folder per UTC review year."""
     path = f"{run_folder(spark, 'store', data_dir)}/review_by_year"
     rows = _review(spark, data_dir).withColumn("year", F.year(utc_date("unixReviewTime")))
-    stored = write_version(spark, rows, path, partition_by=["year"])
-    return spark.read.parquet(stored).groupBy(F.col("year").cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
+    stored = write_version(spark, rows, path, partition_by=["year"], keep=1)
+    return spark.read.schema(rows.schema).parquet(stored)
+
+
+def review_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every review under a folder per UTC review year and report the
+    stored rows per year. A rerun first completes its own copy of the store and
+    then removes the one it replaces, so the counts (one row per year) are taken
+    at once."""
+    return checkpointed(stored_by_year(spark, data_dir).groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_rows")))
+
+
+def saved_version_retention(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """Save the reviews of each year as the next version of one table that keeps
+    its ``keep`` newest versions, and list those still stored with their rows.
+
+    The reviews are stored by year first, so that saving a year reads only that
+    year. Every run fills a new table.
+    """
+    reviews_by_year = stored_by_year(spark, data_dir)
+    years = [r["year"] for r in reviews_by_year.select("year").distinct().orderBy("year").collect()]
+    path = f"{run_folder(spark, 'store', data_dir)}/yearly_versions/{uuid.uuid4().hex}"
+    for year in years:
+        write_version(spark, reviews_by_year.where(F.col("year") == year), path, keep=keep)
+    if not years:
+        return spark.createDataFrame([], "version int, year int, n_rows bigint, is_current boolean")
+    newest = committed_versions(spark, path)[-1]
+    return checkpointed(spark.read.parquet(path).groupBy("version", "year").agg(
+        F.count(F.lit(1)).alias("n_rows")).withColumn("is_current", F.col("version") == newest))
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,6 +402,13 @@ REVIEW_PARTITIONED_STORE_SQL = f"""
 SELECT CAST(year({_DAY}) AS INTEGER) AS year, count(*) AS n_rows FROM review GROUP BY 1
 """
 
+SAVED_VERSION_RETENTION_SQL = f"""
+SELECT *, version = max(version) OVER () AS is_current FROM (
+  SELECT CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS version, year, n_rows
+  FROM ({REVIEW_PARTITIONED_STORE_SQL}) y) v
+ORDER BY version DESC LIMIT 2
+"""
+
 REVIEWER_RATING_BIAS_SQL = """
 WITH rated AS (SELECT reviewerID, asin, overall FROM review WHERE overall IS NOT NULL),
 m AS (SELECT asin, avg(overall) AS pm FROM rated GROUP BY asin)

@@ -5,9 +5,17 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Deduplication keeps one key per distinct review; RocksDB holds that state
+#: off the JVM heap and checkpoints it incrementally.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 #: Settings every job here is written for. Adaptive execution re-plans joins at
 #: run time (broadcast only when the measured side is small, split skewed
 #: partitions, coalesce tiny ones); the UTC zone keeps calendar dates stable.
@@ -18,10 +26,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Deduplication keeps one key per distinct review; RocksDB holds that state
-    # off the JVM heap and checkpoints it incrementally.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **ROCKSDB_STATE,
 }
 
 
@@ -36,6 +41,22 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL ``settings`` to the session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 #: Layout version of everything saved under the work folder. Saves of another
 #: layout sit in another folder, so a resumed run never reads them.
 SAVE_LAYOUT = "layout-1"

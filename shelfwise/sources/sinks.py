@@ -1,7 +1,8 @@
 """Writers for reports and tables.
 
 Results are written as numbered versions (``version=N``) below their folder
-and never overwritten in place. Spark's file committer writes ``_SUCCESS``
+and never overwritten in place. Versions that outlive their use are removed
+only where a job asks for it, and only those the running process saved. Spark's file committer writes ``_SUCCESS``
 only after every file is in place, so a version either carries that marker
 (fully saved) or is ignored; the newest complete version is the result. A
 report is one record saved this way.
@@ -11,9 +12,13 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Version folders that this process wrote; no others are ever removed.
+_written_here: set[str] = set()
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -33,6 +38,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total length of the files under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def files_version(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the files under ``paths``: their names, lengths and modification
     times. It changes when a file is added, replaced or removed."""
@@ -69,11 +80,13 @@ def report_saved(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "errorifexists", fmt: str = "parquet") -> None:
+                mode: str = "errorifexists", fmt: str = "parquet", rebalance: bool = True) -> None:
     """Write ``df`` as a Parquet table; partitioned writes are rebalanced first
-    so that one large partition value is split over several tasks and files."""
+    so that one large partition value is split over several tasks and files.
+    Without ``rebalance`` every task writes one file per value it holds, which
+    suits columns of very few values and saves the shuffle."""
     writer_df = df
-    if partition_by:
+    if partition_by and rebalance:
         writer_df = df.hint("rebalance", *partition_by)
     writer = writer_df.write.mode(mode)
     if partition_by:
@@ -110,20 +123,43 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 def write_version(spark: SparkSession, df: DataFrame, path: str,
                   partition_by: list[str] | None = None, one_file: bool = False,
-                  fmt: str = "parquet") -> str:
+                  fmt: str = "parquet", rebalance: bool = True, keep: int | None = None) -> str:
     """Write ``df`` as a new ``version=N`` folder under ``path`` and return it.
 
-    Nothing is ever deleted: an interrupted write leaves a folder without its
-    ``_SUCCESS`` marker, which readers skip, and the next write takes a higher
-    number.
+    An interrupted write leaves a folder without its ``_SUCCESS`` marker, which
+    readers skip, and the next write takes a higher number.
+
+    With ``keep``, only the ``keep`` newest complete versions stay once the new
+    one is complete, and a failed write takes its remains with it. Versions
+    saved by other processes stay in any case.
     """
     taken = numbered_dirs(spark, path, "version")
     target = f"{path.rstrip('/')}/version={(taken[-1][0] + 1) if taken else 1}"
-    write_table(df.coalesce(1) if one_file else df, target, partition_by=partition_by,
-                mode="errorifexists", fmt=fmt)
+    try:
+        write_table(df.coalesce(1) if one_file else df, target, partition_by=partition_by,
+                    mode="errorifexists", fmt=fmt, rebalance=rebalance)
+    except AnalysisException:
+        # Raised before the first file is written, also when another writer took the number.
+        raise
+    except Exception:
+        if keep is not None:
+            _remove(spark, target)
+        raise
+    _written_here.add(target)
+    if keep is not None:
+        for n in committed_versions(spark, path)[:-keep]:
+            outdated = f"{path.rstrip('/')}/version={n}"
+            if outdated in _written_here:
+                _remove(spark, outdated)
+                _written_here.discard(outdated)
     return target
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    fs, hpath = _fs_and_path(spark, folder)
+    fs.delete(hpath, True)
+
+
 def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first complete ``attempt=*`` folder inside ``folder``, or None."""
     fs, hpath = _fs_and_path(spark, folder)

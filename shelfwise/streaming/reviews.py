@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_date
-from shelfwise.session import run_folder
+from shelfwise.session import ROCKSDB_STATE, run_folder, session_settings
 from shelfwise.sources.sinks import (
     committed_attempt, is_directory, is_saved, latest_version, numbered_dirs)
 from shelfwise.sources.tables import REVIEW, table_path
@@ -223,7 +223,8 @@ def review_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct review stored once, however far apart its copies arrive.
 
     Deduplication state holds one digest per distinct review (no watermark, so
-    copies are caught at any distance). Copies are first folded within each
+    copies are caught at any distance), which RocksDB stores whatever the session
+    has configured. Copies are first folded within each
     input partition (:func:`copy_folder`), so a review copied many times does
     not send all its copies to one task. The Parquet file sink commits each
     batch through its own log, so a restarted query never emits a row twice.
@@ -233,11 +234,13 @@ def review_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = reviews.withColumn("_digest", row_digest(reviews))
     distinct = keyed.mapInArrow(copy_folder(), keyed.schema).dropDuplicates(
         ["_digest"]).drop("_digest")
-    query = (distinct.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{folder}/table")
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
+    # A query keeps the settings it was started with.
+    with session_settings(spark, ROCKSDB_STATE):
+        query = (distinct.writeStream.format("parquet").outputMode("append")
+                 .option("path", f"{folder}/table")
+                 .option("checkpointLocation", f"{folder}/checkpoint")
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
     return spark.read.schema(REVIEW).parquet(f"{folder}/table")
 

@@ -14,8 +14,8 @@ import pytest
 
 from shelfwise.operators.dedup import comparable_row
 from shelfwise.plans import catalog, models, reports, reviews, runs
-from shelfwise.session import run_folder
-from shelfwise.sources.sinks import committed_versions
+from shelfwise.session import run_folder, session_settings
+from shelfwise.sources.sinks import committed_versions, write_version
 from shelfwise.streaming import reviews as streams
 from tests.handmade import PRODUCT_SQL, REVIEW_SQL, write_tables
 from tests.oracle import assert_matches, duck_rows
@@ -48,6 +48,51 @@ def test_merge_replaces_stored_keys(spark):
     assert committed_versions(spark, table) == [1, 2]
 
 
+def test_merge_follows_a_changed_number_of_buckets(spark, sf0001):
+    base = spark.read.parquet(f"{sf0001}/product.parquet")
+    keys = base.select("asin").distinct().count()
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                                  "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        for buckets in (4, 8, 2):
+            merged = catalog.merge_products(spark, table, base, buckets)
+            assert merged.count() == keys == merged.select("asin").distinct().count()
+            # A new session knows none of the table names of this one.
+            for t in spark.catalog.listTables():
+                if t.name.startswith("shelfwise_"):
+                    spark.sql(f"DROP TABLE {t.name}")
+
+
+def test_merge_into_an_empty_table(spark):
+    base = spark.sql(PRODUCT_SQL)
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    assert catalog.merge_products(spark, table, base.limit(0)).count() == 0
+    assert catalog.merge_products(spark, table, base).count() == 5
+
+
+def test_rerun_of_the_yearly_store_replaces_it(spark, sf0001):
+    first = reviews.review_partitioned_store(spark, sf0001)
+    second = reviews.review_partitioned_store(spark, sf0001)
+    stored = spark.read.parquet(f"{run_folder(spark, 'store', sf0001)}/review_by_year")
+    n = pq.read_metadata(f"{sf0001}/review.parquet").num_rows
+    assert stored.count() == n == first.agg({"n_rows": "sum"}).first()[0]
+    assert first.exceptAll(second).count() == 0
+
+
+def test_retention_keeps_readable_versions_and_removes_failed_ones(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(5)
+    # Saved by another process: no retention rule touches it.
+    rows.write.parquet(f"{folder}/version=1")
+    for _ in range(3):
+        write_version(spark, rows, folder, keep=2)
+    assert committed_versions(spark, folder) == [1, 3, 4]
+    with pytest.raises(Exception, match="made up failure"):
+        write_version(spark, rows.selectExpr("raise_error('made up failure') AS id"), folder, keep=2)
+    assert sorted(n for n in os.listdir(folder) if n.startswith("version")) == [
+        "version=1", "version=3", "version=4"]
+
+
 def test_validation_quarantines_made_up_bad_rows(spark):
     # Made-up rows: a lower-case key, a short key, a negative price, a bad vote pair.
     product = PRODUCT_SQL.replace("('A', 'Red", "('b00000000x', 'Red").replace(
@@ -290,6 +335,31 @@ def test_late_reviews_continue_across_files(spark, sf001):
     assert as_whole == whole
 
 
+def test_late_reviews_do_not_depend_on_file_sizes(spark, sf0001):
+    from shelfwise.operators.reviews import late_reviews
+    source = f"{sf0001}/review.parquet"
+    table = pd.read_parquet(source)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for start in range(0, len(table), 5):
+        part = f"{folder}/part-{start:06}.parquet"
+        table.iloc[start:start + 5].to_parquet(part, index=False)
+        os.utime(part, (1_600_000_000, 1_600_000_000))
+    cut = {int(r["source_file"][-14:-8]) + r["source_row"]
+           for r in late_reviews(spark.read.parquet(folder)).collect()}
+    whole = {r["source_row"] for r in late_reviews(spark.read.parquet(source)).collect()}
+    assert cut == whole and whole
+
+
+def test_dedup_stream_keeps_its_state_in_rocksdb(spark, sf0001):
+    folder, _, _ = _stream_dir(spark, sf0001)
+    spark_default = {"spark.sql.streaming.stateStore.providerClass":
+                     "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+    with session_settings(spark, spark_default):
+        streams.review_dedup_stream(spark, folder)
+    offsets = f"{run_folder(spark, 'streams', folder)}/review_dedup/checkpoint/offsets/0"
+    assert "RocksDBStateStoreProvider" in open(offsets.removeprefix("file:")).read()
+
+
 def test_work_folder_is_the_configured_checkpoint_base(spark):
     from shelfwise.session import work_root
     configured = spark.conf.get("spark.checkpoint.dir", None)
