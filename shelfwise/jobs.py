@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import (
-    blocks, catalog, categories, encoding, models, related, reports, reviews, runs, text)
+    blocks, catalog, categories, encoding, models, recommend, related, reports, reviews, runs, text)
 from shelfwise.streaming import reviews as review_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "also_viewed_edges": related.also_viewed_edges,
     "related_price_by_relation": related.related_price_by_relation,
     "also_viewed_in_degree": related.also_viewed_in_degree,
+    "also_viewed_page_rank": related.also_viewed_page_rank,
     "mutual_also_viewed_pairs": related.mutual_also_viewed_pairs,
     "bought_together_price": related.bought_together_price,
     "rating_distribution": reviews.rating_distribution,
@@ -66,6 +67,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_reviewers": reviews.approx_distinct_reviewers,
     "approx_top_products": reviews.approx_top_products,
     "late_review_detection": reviews.late_review_detection,
+    "review_receipt_delays": reviews.review_receipt_delays,
     "reviewer_rating_bias": reviews.reviewer_rating_bias,
     "title_tokens": text.title_tokens,
     "title_vocabulary": text.title_vocabulary,
@@ -87,6 +89,11 @@ JOBS: dict[str, Job] = {
     "tree_tuning_report": models.tree_tuning_report,
     "feature_label_correlation": models.feature_label_correlation,
     "tree_feature_importance": models.tree_feature_importance,
+    "rating_history_features": recommend.rating_history_features,
+    "co_reviewed_products": recommend.co_reviewed_products,
+    "review_core": recommend.review_core,
+    "latest_rating_prediction": recommend.latest_rating_prediction,
+    "rating_model_run": recommend.rating_model_run,
     "feature_reports_run": runs.feature_reports_run,
     "model_reports_run": runs.model_reports_run,
     "rating_stats_stream": review_streams.rating_stats_stream,

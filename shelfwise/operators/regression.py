@@ -55,8 +55,10 @@ def as_vectors(df: DataFrame, features: str = "features") -> DataFrame:
     return df.withColumn("features_vec", array_to_vector(features))
 
 
-def tree_estimator(depth: int = 5, seed: int = 42, label: str = "overall") -> DecisionTreeRegressor:
-    """Variance-impurity regression tree with 32 bins and no minimum gain.
+def tree_estimator(depth: int = 5, seed: int = 42, label: str = "overall",
+                   min_rows: int = 1) -> DecisionTreeRegressor:
+    """Variance-impurity regression tree with 32 bins, no minimum gain and at least
+    ``min_rows`` training rows in every leaf.
 
     Node ids are cached with the binned rows (``cacheNodeIds``) so deep trees
     do not re-walk every tree level per pass; that cache is checkpointed every
@@ -64,14 +66,14 @@ def tree_estimator(depth: int = 5, seed: int = 42, label: str = "overall") -> De
     """
     return DecisionTreeRegressor(
         featuresCol="features_vec", labelCol=label, predictionCol="prediction",
-        maxDepth=depth, maxBins=32, minInstancesPerNode=1, minInfoGain=0.0,
+        maxDepth=depth, maxBins=32, minInstancesPerNode=min_rows, minInfoGain=0.0,
         impurity="variance", seed=seed, cacheNodeIds=True, checkpointInterval=10)
 
 
 def fit_tree(train: DataFrame, depth: int = 5, seed: int = 42,
-             label: str = "overall") -> DecisionTreeRegressionModel:
+             label: str = "overall", min_rows: int = 1) -> DecisionTreeRegressionModel:
     """Fit one tree on all rows of ``train`` (which carries ``features_vec``)."""
-    return tree_estimator(depth, seed, label).fit(train)
+    return tree_estimator(depth, seed, label, min_rows).fit(train)
 
 
 def rmse(label: str = "overall", prediction: str = "prediction") -> Column:
@@ -81,7 +83,7 @@ def rmse(label: str = "overall", prediction: str = "prediction") -> Column:
 
 def search_depth(fit_rows: DataFrame, valid_rows: DataFrame, depths=(5, 7, 9, 12),
                  seed: int = 42, label: str = "overall",
-                 parallelism: int | None = None) -> list[tuple[int, float]]:
+                 parallelism: int | None = None, min_rows: int = 1) -> list[tuple[int, float]]:
     """Validation RMSE for each depth.
 
     The candidate trees are independent, so up to ``parallelism`` of them (all
@@ -89,7 +91,7 @@ def search_depth(fit_rows: DataFrame, valid_rows: DataFrame, depths=(5, 7, 9, 12
     pool over ``fitMultiple``'s iterator; results do not depend on the order
     in which they finish.
     """
-    est = tree_estimator(depths[0], seed, label)
+    est = tree_estimator(depths[0], seed, label, min_rows)
     maps = [{est.maxDepth: d} for d in depths]
     fits = est.fitMultiple(fit_rows, maps)
 

@@ -19,6 +19,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.functions.nested import list_size_or_null, map_list
+from shelfwise.session import checkpointed
+
+
+def page_rank(product: DataFrame, relation: str = "also_viewed", follow: float = 0.85,
+              tolerance: float = 0.001) -> DataFrame:
+    """How often a shopper who keeps following ``relation`` links comes across each
+    product, listed keys without a catalogue row included.
+
+    The shopper follows a link with probability ``follow`` and otherwise, or where
+    no link leads on, goes to any product. Both kinds of jump reach all products
+    alike, so scores are proportional to the visits of shoppers who start once
+    at every product and leave for good at their first jump. Those visits are
+    added up step by step until all steps to come add less than ``tolerance`` of
+    any score; each step is written to the checkpoint folder.
+    """
+    listed = product.select("asin", F.explode(map_list("related", relation)).alias("target"))
+    links = listed.where("target IS NOT NULL AND target <> asin").distinct()
+    n_out = links.groupBy("asin").agg(F.count(F.lit(1)).alias("n_out"))
+    links = checkpointed(links.join(n_out, "asin"))
+    nodes = product.select("asin", F.lit(True).alias("in_catalog")).unionByName(
+        listed.where("target IS NOT NULL").select(
+            F.col("target").alias("asin"), F.lit(False).alias("in_catalog")))
+    nodes = checkpointed(nodes.groupBy("asin").agg(F.max("in_catalog").alias("in_catalog")))
+
+    step = nodes.select("asin", F.lit(1.0).alias("visits"))
+    visits = step
+    while True:
+        step = checkpointed(links.join(step, "asin").groupBy(F.col("target").alias("asin")).agg(
+            (F.sum(F.col("visits") / F.col("n_out")) * follow).alias("visits")))
+        visits = visits.unionByName(step)
+        total = step.agg(F.sum("visits")).first()[0] or 0.0
+        # No later step has more visits than ``follow`` times the one before, and
+        # every product has at least the one visit it started with.
+        if total * follow / (1 - follow) <= tolerance:
+            break
+    scores = visits.groupBy("asin").agg(F.sum("visits").alias("visits"))
+    everywhere = visits.agg(F.sum("visits").alias("all_visits"))
+    return scores.join(nodes, "asin").crossJoin(F.broadcast(everywhere)).select(
+        "asin", (F.col("visits") / F.col("all_visits")).alias("score"), "in_catalog")
 
 
 def price_stats(product: DataFrame, key: str = "asin", price: str = "price") -> DataFrame:

@@ -43,6 +43,12 @@ def bought_together_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.bundle_price(_product(spark, data_dir))
 
 
+def also_viewed_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every product by how often a shopper who keeps following
+    also-viewed links would come across it."""
+    return relations.page_rank(_product(spark, data_dir))
+
+
 # ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 RELATED_EDGES_SQL = """

@@ -68,14 +68,12 @@ def imputation_report_of(product: DataFrame, relative_error: float = 0.01) -> Da
     )
 
 
-def product_feature_table_of(product: DataFrame, review: DataFrame,
-                             relative_error: float = 0.01) -> DataFrame:
-    """All per-row catalogue features side by side, one row per catalogue row.
+def catalogue_features_of(product: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """All features that the catalogue alone gives, one row per catalogue row.
 
     Row-local features (category, sales rank, imputed title) are projections;
-    the fill statistics are one broadcast row; ratings join on the product key
-    (one row per key after aggregation); also-viewed prices join on the key and
-    list identity.
+    the fill statistics are one broadcast row; also-viewed prices join on the
+    key and list identity.
     """
     entry = first_map_entry("salesRank")
     rows = product.select(
@@ -84,14 +82,12 @@ def product_feature_table_of(product: DataFrame, review: DataFrame,
         entry["key"].alias("bestSalesCategory"), entry["value"].alias("bestSalesRank"),
         map_list("related", "also_viewed").alias("L"),
     ).withColumn("lid", relations.list_id("asin", "L"))
-    rating = review.groupBy("asin").agg(F.avg("overall").alias("meanRating"),
-                                        F.count("overall").alias("countRating"))
     means = relations.neighbour_mean_price(
         rows.select("asin", "lid", "L"), relations.price_stats(product), ["asin", "lid"])
     fill = impute.fill_statistics(rows, "price", relative_error)
-    joined = rows.join(rating, "asin", "left").join(means, ["asin", "lid"], "left")
+    joined = rows.join(means, ["asin", "lid"], "left")
     return joined.crossJoin(F.broadcast(fill)).select(
-        "asin", "meanRating", "countRating", "category", "bestSalesCategory", "bestSalesRank",
+        "asin", "category", "bestSalesCategory", "bestSalesRank",
         list_size_or_null("L").cast("int").alias("countAlsoViewed"),
         F.col("mean_price").alias("meanPriceAlsoViewed"),
         F.coalesce("price", "fill_mean").alias("meanImputedPrice"),
@@ -100,6 +96,17 @@ def product_feature_table_of(product: DataFrame, review: DataFrame,
     )
 
 
+def product_feature_table_of(product: DataFrame, review: DataFrame,
+                             relative_error: float = 0.01) -> DataFrame:
+    """Catalogue features and ratings side by side, one row per catalogue row.
+    Ratings join on the product key, one row per key after aggregation."""
+    features = catalogue_features_of(product, relative_error)
+    rating = review.groupBy("asin").agg(F.avg("overall").alias("meanRating"),
+                                        F.count("overall").alias("countRating"))
+    key, *others = features.columns
+    return features.join(rating, "asin", "left").select(key, "meanRating", "countRating", *others)
+
+
 # ---------------------------------------------------------------- jobs
 
 def _product(spark, data_dir):

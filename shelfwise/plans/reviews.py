@@ -267,6 +267,17 @@ def late_review_detection(spark: SparkSession, data_dir: str, threshold_days: in
     return reviews.late_reviews(_review(spark, data_dir), threshold_days)
 
 
+def review_receipt_delays(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
+    """Per day of receipt: reviews received, their mean and greatest age in days, and
+    how many were at least ``late_days`` old. It shows how long results by review
+    day stay open, and when a feed delivers a backlog."""
+    received = utc_date("unixReceivedTime")
+    age = F.date_diff(received, utc_date("unixReviewTime"))
+    return read_table(spark, data_dir, "review_arrivals").groupBy(received.alias("received_day")).agg(
+        F.count(F.lit(1)).alias("n_received"), F.avg(age).alias("mean_age"),
+        F.max(age).alias("max_age"), F.count_if(age >= late_days).alias("n_late"))
+
+
 # ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 _DAY = "(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER))"
@@ -409,6 +420,15 @@ SELECT *, version = max(version) OVER () AS is_current FROM (
 ORDER BY version DESC LIMIT 2
 """
 
+REVIEW_RECEIPT_DELAYS_SQL = """
+SELECT DATE '1970-01-01' + CAST(received AS INTEGER) AS received_day, count(*) AS n_received,
+  avg(received - day) AS mean_age, CAST(max(received - day) AS INTEGER) AS max_age,
+  count(*) FILTER (WHERE received - day >= 30) AS n_late
+FROM (SELECT floor(unixReceivedTime / 86400) AS received, floor(unixReviewTime / 86400) AS day
+      FROM review_arrivals) t
+GROUP BY received
+"""
+
 REVIEWER_RATING_BIAS_SQL = """
 WITH rated AS (SELECT reviewerID, asin, overall FROM review WHERE overall IS NOT NULL),
 m AS (SELECT asin, avg(overall) AS pm FROM rated GROUP BY asin)

@@ -33,6 +33,14 @@ REVIEW = T.StructType([
     T.StructField("reviewTime", T.StringType()),
 ])
 
+REVIEW_ARRIVALS = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("unixReceivedTime", T.LongType()),
+    T.StructField("reviewerID", T.StringType()),
+    T.StructField("asin", T.StringType()),
+    T.StructField("unixReviewTime", T.LongType()),
+])
+
 PRODUCT_PROCESSED = T.StructType([
     T.StructField("asin", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -54,6 +62,7 @@ EMBEDDINGS = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "product": PRODUCT,
     "review": REVIEW,
+    "review_arrivals": REVIEW_ARRIVALS,
     "product_processed": PRODUCT_PROCESSED,
     "ml_features_train": ML_FEATURES,
     "ml_features_test": ML_FEATURES,

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from shelfwise.session import RECOMMENDED_CONF
 
-TABLES = ["product", "review", "product_processed", "ml_features_train",
+TABLES = ["product", "review", "review_arrivals", "product_processed", "ml_features_train",
           "ml_features_test", "embeddings"]
 
 
