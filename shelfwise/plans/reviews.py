@@ -128,7 +128,8 @@ def top_reviewed_products(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     stats = _review(spark, data_dir).groupBy("asin").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("overall").alias("mean_rating"))
     order = [F.col("n_reviews").desc(), F.col("asin").asc()]
-    top = stats.orderBy(*order).limit(k)
+    # Both the title lookup and the result need these k rows; saved, they are counted once.
+    top = checkpointed(stats.orderBy(*order).limit(k))
     # At most k keys: the title lookup is a semi-join against a k-row broadcast.
     titles = _product(spark, data_dir).join(
         F.broadcast(top.select("asin")), "asin", "left_semi").groupBy("asin").agg(
