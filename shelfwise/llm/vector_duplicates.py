@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
-Each tree splits the vectors again and again at the median of a random
+Each tree splits the vectors again and again at a quantile of a random
 projection. Vectors close to a split go to both sides, so that near neighbours
-rarely part, and several trees make up for those that do. Vectors are compared
-exactly, in double precision, with all others in their leaves.
+rarely part, and several trees make up for those that do. A node that a split
+would mostly copy to both sides, such as a tight cluster, stays whole. Vectors are
+compared exactly, in double precision, with all others in their leaves; a large
+leaf is compared as pairs of blocks.
 
-The medians come from a bounded sample; every vector is sorted into every tree.
+The cuts come from a bounded sample; every vector is sorted into every tree.
 Equal vectors are compared once. What a leaf reports grows with its vectors, not
 with its pairs: a count of links per vector and its smallest linked relative.
 """
@@ -27,20 +29,41 @@ from shelfwise.session import checkpointed
 TREES = 6
 #: Vectors in a leaf, about, before those from across the splits.
 LEAF_VECTORS = 800
-#: Most vectors that the medians are taken from, and the fewest for one median.
-SAMPLE_VECTORS, MEDIAN_VECTORS = 20_000, 32
-#: Rows of a leaf that one task compares with the whole leaf.
+#: Most vectors that the cuts are taken from, and the fewest for one cut.
+SAMPLE_VECTORS, CUT_VECTORS = 20_000, 32
+#: Quantiles tried for a cut, and the most comparisons that may be left after it, as a share.
+QUANTILES, MOST_LEFT = np.arange(1, 8) / 8, 0.9
+#: Vectors in a block of a leaf, about; one task compares two blocks.
 BLOCK_VECTORS = 3000
 #: Width of the overlap, in standard deviations of the projected distance of a linked pair.
 OVERLAP = 0.5
 
 
+def _cut(at: np.ndarray, overlap: float) -> float:
+    """The quantile of ``at`` whose two sides need the fewest comparisons, or
+    infinity, which keeps all on the low side, if no split saves enough."""
+    if not len(at):
+        return math.inf
+    at = np.sort(at)
+    cuts = np.quantile(at, QUANTILES)
+    low = np.searchsorted(at, cuts + overlap, side="right") / len(at)
+    high = 1 - np.searchsorted(at, cuts - overlap, side="right") / len(at)
+    left = low * low + high * high
+    return float(cuts[left.argmin()]) if left.min() <= MOST_LEFT else math.inf
+
+
+def _split(row: np.ndarray, path: np.ndarray, away: np.ndarray, overlap: float) -> tuple[np.ndarray, np.ndarray]:
+    """``row`` and ``path`` one level deeper; rows within ``overlap`` of the cut go both ways."""
+    low, high = away <= overlap, away > -overlap
+    return np.concatenate((row[low], row[high])), np.concatenate((path[low] * 2, path[high] * 2 + 1))
+
+
 @dataclass
 class Forest:
-    """Projections and medians of all trees for vectors of one length."""
+    """Projections and cuts of all trees for vectors of one length."""
 
     directions: np.ndarray  # trees x levels x dimensions
-    medians: list[list[np.ndarray]]  # by tree and level; deeper levels reuse the last prefix
+    cuts: list[list[np.ndarray]]  # by tree and level; deeper levels reuse the last prefix
     overlap: float
 
     @classmethod
@@ -48,30 +71,32 @@ class Forest:
         dimensions = sample.shape[1]
         directions = np.random.default_rng([seed, dimensions]).normal(size=(TREES, levels, dimensions))
         directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-        known = max(0, int(math.log2(max(len(sample), 1) / MEDIAN_VECTORS))) if len(sample) > MEDIAN_VECTORS else 0
-        medians = []
+        overlap = OVERLAP * math.sqrt(2 * (1 - similarity) / dimensions)
+        known = max(0, int(math.log2(max(len(sample), 1) / CUT_VECTORS))) if len(sample) > CUT_VECTORS else 0
+        of_trees = []
         for tree in directions:
-            path, of_tree = np.zeros(len(sample), dtype=np.int64), []
-            for level, direction in enumerate(tree):
-                at = sample @ direction
-                cuts = np.array([np.median(at[path == p]) if (path == p).any() else 0.0 for p in range(1 << min(level, known))])
-                of_tree.append(cuts)
+            row, path, of_tree = np.arange(len(sample)), np.zeros(len(sample), dtype=np.int64), []
+            projected = sample @ tree.T
+            for level in range(levels):
+                order = np.argsort(path, kind="stable")
+                row, path = row[order], path[order]
+                at = projected[row, level]
+                edges = np.searchsorted(path, np.arange(1, 1 << min(level, known)))
+                of_tree.append(np.array([_cut(own, overlap) for own in np.split(at, edges)]))
                 if level < known:
-                    path = path * 2 + (at > cuts[path])
-            medians.append(of_tree)
-        return cls(directions, medians, OVERLAP * math.sqrt(2 * (1 - similarity) / dimensions))
+                    row, path = _split(row, path, at - of_tree[-1][path], overlap)
+            of_trees.append(of_tree)
+        return cls(directions, of_trees, overlap)
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(row, leaf)`` of every leaf that each vector belongs to."""
         rows, codes = [], []
-        for tree, (directions, medians) in enumerate(zip(self.directions, self.medians)):
+        for tree, (directions, of_tree) in enumerate(zip(self.directions, self.cuts)):
             row, path = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
             at = vectors @ directions.T
-            for level, cuts in enumerate(medians):
+            for level, cuts in enumerate(of_tree):
                 prefix = path >> max(0, level - (len(cuts) - 1).bit_length())
-                away = at[row, level] - cuts[prefix]
-                low, high = away <= self.overlap, away > -self.overlap
-                row, path = np.concatenate((row[low], row[high])), np.concatenate((path[low] * 2, path[high] * 2 + 1))
+                row, path = _split(row, path, at[row, level] - cuts[prefix], self.overlap)
             rows.append(row)
             codes.append(path * TREES + tree)
         return np.concatenate(rows), np.concatenate(codes)
@@ -84,20 +109,22 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def _links(leaf: int, own: np.ndarray, unit: np.ndarray, leaves: list[np.ndarray], similarity: float
+def _links(leaf: int, first: np.ndarray, second: np.ndarray, unit: np.ndarray, leaves: list[np.ndarray], similarity: float
            ) -> tuple[np.ndarray, np.ndarray]:
-    """Linked pairs ``(row among own, column)`` that no leaf with a smaller number has as well."""
+    """Linked pairs of a row in ``first`` and one in ``second`` that no leaf with a smaller number has as well."""
     rows, columns = [], []
     number = {code: i for i, code in enumerate(sorted({c for x in leaves for c in x.tolist() if c < leaf}))}
     earlier = np.zeros((len(leaves), -(-max(len(number), 1) // 64) * 64), dtype=np.uint8)
     for i, codes in enumerate(leaves):
         earlier[i, [number[c] for c in codes.tolist() if c < leaf]] = 1
     earlier = np.packbits(earlier, axis=1).view(np.uint64)
-    for a in range(0, len(own), 512):
-        part = own[a:a + 512]
-        i, j = np.nonzero(unit[part] @ unit.T >= similarity)
-        fresh = (part[i] != j) & ~(earlier[part[i]] & earlier[j]).any(axis=1)
-        rows.append(i[fresh] + a)
+    others = unit[second].T
+    for a in range(0, len(first), 512):
+        part = first[a:a + 512]
+        i, j = np.nonzero(unit[part] @ others >= similarity)
+        i, j = part[i], second[j]
+        fresh = (i != j) & ~(earlier[i] & earlier[j]).any(axis=1)
+        rows.append(i[fresh])
         columns.append(j[fresh])
     return np.concatenate(rows), np.concatenate(columns)
 
@@ -147,32 +174,35 @@ def vector_duplicates(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
     blocks = checkpointed(inside.groupBy("leaf", "dimensions").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks")))
     dealt = (inside.join(sized(blocks), ["leaf", "dimensions"])
              .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")))
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         column = lambda name: group.column(name).combine_chunks()
         nodes, copies = column("node").to_numpy(), column("copies").to_numpy()
-        own = np.flatnonzero(column("own").to_numpy() == column("block")[0].as_py())
+        first, second = (np.flatnonzero(column("own").to_numpy() == column(x)[0].as_py()) for x in ("first", "second"))
+        if not len(first) or not len(second):
+            return pa.table({x: np.zeros(0, dtype=np.int64) for x in ("node", "linked", "root")})
         flat, edges = column("leaves").flatten().to_numpy(), column("leaves").offsets.to_numpy()
         leaves = np.split(flat, (edges - edges[0])[1:-1])
-        i, j = _links(column("leaf")[0].as_py(), own, _matrix(column("embedding")), leaves, similarity)
-        linked = np.bincount(i, copies[j], len(own)).astype(np.int64)
+        i, j = _links(column("leaf")[0].as_py(), first, second, _matrix(column("embedding")), leaves, similarity)
+        linked = np.bincount(i, copies[j], len(nodes)).astype(np.int64)
+        if first[0] != second[0]:
+            linked += np.bincount(j, copies[i], len(nodes)).astype(np.int64)
         # Spread the smallest id along the links until nothing changes.
-        root, a, b = nodes.copy(), own[i], j
+        root = nodes.copy()
         while True:
             before = root.copy()
-            np.minimum.at(root, a, root[b])
-            np.minimum.at(root, b, root[a])
+            np.minimum.at(root, i, root[j])
+            np.minimum.at(root, j, root[i])
             if (before == root).all():
                 break
-        touched = np.flatnonzero((root != nodes) | np.isin(np.arange(len(nodes)), own[linked > 0]))
-        count = np.zeros(len(nodes), dtype=np.int64)
-        count[own] = linked
-        return pa.table({"node": nodes[touched], "linked": count[touched], "root": root[touched]})
+        touched = np.flatnonzero(linked)
+        return pa.table({"node": nodes[touched], "linked": linked[touched], "root": root[touched]})
 
-    found = checkpointed(dealt.select("node", "copies", "embedding", "leaves", "leaf", "dimensions", "own", "block")
-                         .groupBy("leaf", "dimensions", "block").applyInArrow(compare, "node long, linked long, root long"))
+    found = checkpointed(dealt.select("node", "copies", "embedding", "leaves", "leaf", "dimensions", "own", "first", "second")
+                         .groupBy("leaf", "dimensions", "first", "second").applyInArrow(compare, "node long, linked long, root long"))
     counts = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = connected_components(found.select("node", "root").distinct())
     summary = checkpointed(classes.join(counts, "node", "left").join(groups, "node", "left").select(

@@ -65,6 +65,36 @@ def test_recall_over_many_leaves(spark, monkeypatch, block):
     assert np.mean([r.component_id == want[r.vec_id][1] for r in got]) >= 0.97
 
 
+def near_copies(seed, n):
+    """Unit vectors, a third of them in one cluster of near copies, and that third's size."""
+    rng = np.random.default_rng(seed)
+    vectors = rng.normal(size=(n, 32))
+    vectors[:n // 3] = vectors[0] + 0.1 * rng.normal(size=(n // 3, 32))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True), n // 3
+
+
+def test_near_copies_are_not_copied_down_every_branch():
+    vectors, near = near_copies(3, 12_000)
+    row, leaf = module.Forest.fit(vectors, 7, 0.9).leaves(vectors)
+    assert np.bincount(row)[:near].mean() <= 3 * module.TREES
+    assert np.unique(leaf, return_counts=True)[1].max() <= 2 * near
+
+
+def test_a_task_gets_two_blocks_of_a_large_leaf(spark, monkeypatch):
+    links = module._links
+
+    def bounded(leaf, *rest):
+        assert len(rest[-2]) <= 2 * 150, "more than two blocks"
+        return links(leaf, *rest)
+
+    monkeypatch.setattr(module, "_links", bounded)
+    monkeypatch.setattr(module, "LEAF_VECTORS", 100)
+    monkeypatch.setattr(module, "BLOCK_VECTORS", 100)
+    rows = [(i, v.astype(np.float32).tolist()) for i, v in enumerate(near_copies(4, 1500)[0])]
+    got = vector_duplicates(spark.createDataFrame([(*r, "x", None) for r in rows], SCHEMA)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == brute(rows)
+
+
 def test_rows_without_id_and_empty_table(spark):
     got = vector_duplicates(spark.createDataFrame([(None, [1.0, 2.0], "", ""), (3, [1.0, 2.0], "", "")], SCHEMA)).collect()
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in got} == {(None, 0, None, True), (3, 0, 3, True)}
