@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that labelled toxic texts use clearly more
-often than clean ones. The labelled examples lie in a block-max inverted index: per
+Texts are TF-IDF vectors over all words of the labelled examples, weighted by how
+well each word tells toxic texts from clean ones. The labelled examples lie in a block-max inverted index: per
 word, the best weight in each block of examples bounds what the block can reach, so
 a search reads only blocks that can still hold one of the nearest. The neighbours
 vote by cosine; they are also the evidence for a score.
@@ -9,9 +9,9 @@ vote by cosine; they are also the evidence for a score.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,69 +23,96 @@ from shelfwise.session import checkpointed
 
 #: Most labelled examples of each class that are learned from.
 SAMPLE_DOCS = 3000
-#: Most words in the vocabulary, and the standard errors by which the share of
-#: toxic texts with a word must exceed that of clean ones.
-VOCABULARY, LEAST_SIGNIFICANCE = 512, 7.0
 NEIGHBOURS = 15
-BLOCK = 32
+#: Examples in a block, and the blocks that a search reads before it rules out others.
+BLOCK, FIRST_BLOCKS = 32, 8
 #: Weight of the overall rate among the votes.
 PRIOR_VOTES = 0.5
 _REMEMBERED = 50_000
 
 
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges ``start`` to ``end``, one range after the other, and the ranges' lengths."""
+    lengths = end - start
+    return np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths
+
+
+def word_weights(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Weights of words found in so many toxic and clean texts: rarity times separation.
+
+    Separation is the difference between the shares of both classes in standard
+    errors, squared for words of toxic texts, so that kind words around it do not
+    hide abuse. Only a word equally common in both classes weighs nothing.
+    """
+    pooled = (toxic + clean) / (n_toxic + n_clean)
+    z = (toxic / n_toxic - clean / n_clean) / np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean) + 1e-12)
+    return (1 + np.log((n_toxic + n_clean + 1) / (toxic + clean + 1))) * np.where(z > 0, z * z, -z)
+
+
 @dataclass
 class NearestExamples:
     """Exact cosine search over labelled TF-IDF vectors, and votes from its results."""
 
     words: np.ndarray  # sorted hashes of the vocabulary
-    idf: np.ndarray
+    weights: np.ndarray
     doc_ids: np.ndarray
     votes: np.ndarray  # each example stands for so many labelled texts
     toxic: np.ndarray
     plain_rate: float  # share of toxic texts among those without any word of the vocabulary
     rate: float
-    postings: dict[int, dict[int, tuple[np.ndarray, np.ndarray]]] = field(default_factory=dict)
-    best: np.ndarray = None
+    # Postings by word and example; an entry is a word's postings in one block.
+    example: np.ndarray = None
+    weight: np.ndarray = None
+    entry_start: np.ndarray = None
+    entry_block: np.ndarray = None
+    entry_best: np.ndarray = None
+    word_start: np.ndarray = None  # first entry of each word
     seen: dict = field(default_factory=dict)
 
     def vector(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[places]
+        weights = (1 + np.log(counts)) * self.weights[places]
         return weights / np.sqrt((weights * weights).sum())
 
     def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Store the examples' ``(word places, counts)`` in blocks."""
-        entries: dict = defaultdict(lambda: defaultdict(list))
-        self.best = np.zeros((len(self.words), -(-len(vectors) // BLOCK)))
-        for i, (places, counts) in enumerate(vectors):
-            for word, weight in zip(places.tolist(), self.vector(places, counts).tolist()):
-                entries[word][i // BLOCK].append((i % BLOCK, weight))
-                self.best[word, i // BLOCK] = max(self.best[word, i // BLOCK], weight)
-        self.postings = {w: {b: (np.array([i for i, _ in e]), np.array([x for _, x in e])) for b, e in blocks.items()}
-                         for w, blocks in entries.items()}
+        if not vectors:
+            return
+        example = np.repeat(np.arange(len(vectors)), [len(places) for places, _ in vectors])
+        word = np.concatenate([places for places, _ in vectors])
+        order = np.lexsort((example, word))
+        example, word = example[order], word[order]
+        self.example = example.astype(np.int32)
+        self.weight = np.concatenate([self.vector(*x) for x in vectors])[order]
+        block = example // BLOCK
+        first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1])))
+        self.entry_start = np.append(first, len(word))
+        self.entry_block = block[first]
+        self.entry_best = np.maximum.reduceat(self.weight, first)
+        self.word_start = np.searchsorted(word[first], np.arange(len(self.words) + 1))
 
     def nearest(self, places: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the highest cosine above 0, and their cosines."""
-        query = self.vector(places, counts)
-        bound = query @ self.best[places]
-        top = [(0.0, -1)] * k
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= top[-1][0]:
-                break
-            scores = np.zeros(BLOCK)
-            for word, weight in zip(places.tolist(), query.tolist()):
-                at, weights = self.postings.get(word, {}).get(block, ((), ()))
-                if len(at):
-                    scores[at] += weight * weights
-            found = np.flatnonzero(scores > top[-1][0])
-            top = sorted([*top, *((float(scores[i]), block * BLOCK + i) for i in found.tolist())], key=lambda x: (-x[0], x[1]))[:k]
-        top = [x for x in top if x[1] >= 0]
-        return np.array([i for _, i in top], dtype=np.int64), np.array([s for s, _ in top])
+        entries, lengths = _ranges(self.word_start[places], self.word_start[places + 1])
+        query, block = np.repeat(self.vector(places, counts), lengths), self.entry_block[entries]
+        bound = np.bincount(block, query * self.entry_best[entries])
+        order = np.argsort(-bound, kind="stable")
+        scores, least = np.zeros(max(len(self.doc_ids), k)), 0.0
+        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            live = np.zeros(len(bound), dtype=bool)
+            live[blocks] = bound[blocks] > least
+            read = np.flatnonzero(live[block])
+            postings, lengths = _ranges(self.entry_start[entries[read]], self.entry_start[entries[read] + 1])
+            scores += np.bincount(self.example[postings], np.repeat(query[read], lengths) * self.weight[postings], len(scores))
+            least = np.partition(scores, -k)[-k]
+        near = np.flatnonzero((scores >= least) & (scores > 0))
+        near = near[np.argsort(-scores[near], kind="stable")][:k]
+        return near, scores[near]
 
     def score(self, places: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """Share of toxic votes near a text, and the doc_ids of the voters."""
         if not len(places):
             return self.plain_rate, []
-        key = (places.tobytes(), counts.tobytes())
+        key = blake2b(places.tobytes() + counts.tobytes(), digest_size=16).digest()
         if key not in self.seen:
             if len(self.seen) >= _REMEMBERED:
                 self.seen.clear()
@@ -132,42 +159,39 @@ def fit_nearest_examples(docs: DataFrame, labels: DataFrame, learn: Column | Non
                          .join(F.broadcast(checkpointed(chosen[0].unionAll(chosen[1]))), "doc_id")  # bounded by the sample size
                          .groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for toxic, (words, _) in zip(batch.column(0).to_pylist(), _word_counts(batch.column(1))):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), toxic, np.int32)), pa.array(words.view(np.int64))],
-                                                 names=["toxic", "word"])
-
-    n = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    n0, n1 = max(n.get(0, 0), 1), max(n.get(1, 0), 1)
-    p0, p1 = F.col("clean") / n0, F.col("toxic") / n1
-    pooled = (F.col("clean") + F.col("toxic")) / (n0 + n1)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / n1) + 1e-12)
-    chosen_words = (texts.select("toxic", "text").mapInArrow(distinct, "toxic int, word long").groupBy("word")
-                    .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-                    .withColumn("z", (p1 - p0) / error).where(F.col("z") >= LEAST_SIGNIFICANCE)
-                    .orderBy(F.desc("z"), "word").limit(VOCABULARY).collect())
-    chosen_words = sorted(chosen_words, key=lambda r: r.word & (1 << 64) - 1)
-    words = np.array([r.word for r in chosen_words], dtype=np.int64).view(np.uint64)
-    idf = np.array([1 + np.log((n0 + n1 + 1) / (r.toxic + r.clean + 1)) for r in chosen_words])
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_word_counts(batch.column(2), words))
+            found = list(_word_counts(batch.column(2)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array([x[i].tolist() for x in found], pa.list_(pa.int64())) for i in (0, 1))],
-                names=["doc_id", "toxic", "places", "counts"])
+                [batch.column(0), batch.column(1), *(pa.array([x[i].view(np.int64) for x in found], pa.list_(pa.int64())) for i in (0, 1))],
+                names=["doc_id", "toxic", "words", "counts"])
 
     rows = (texts.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
-            .mapInArrow(vectors, "doc_id long, toxic int, places array<long>, counts array<long>").collect())
-    stands_for = {c: totals.get(c, 0) / max(n.get(c, 0), 1) for c in (0, 1)}
-    scale = min((v for v in stands_for.values() if v), default=1.0)
-    share = lambda own: sum(stands_for[r.toxic] for r in own if r.toxic) / max(sum(stands_for[r.toxic] for r in own), 1e-9)
-    known = sorted((r for r in rows if r.places), key=lambda r: (r.places, r.counts, r.doc_id))
-    model = NearestExamples(words, idf, np.array([r.doc_id for r in known], dtype=np.int64),
-                            np.array([stands_for[r.toxic] / scale for r in known]),
-                            np.array([r.toxic for r in known], dtype=float), share([r for r in rows if not r.places]), share(rows))
-    model.index([(np.array(r.places), np.array(r.counts)) for r in known])
+            .mapInArrow(counted, "doc_id long, toxic int, words array<long>, counts array<long>")
+            .toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks())  # bounded by the sample size
+    return learned(*(rows.column(c).to_numpy() for c in ("doc_id", "toxic", "words", "counts")), totals)
+
+
+def learned(doc_ids: np.ndarray, toxic: np.ndarray, words: np.ndarray, counts: np.ndarray, totals: dict[int, int]) -> NearestExamples:
+    """The searchable examples, from the distinct words of each and their counts;
+    ``totals`` has the number of labelled texts of each class."""
+    n = np.bincount(toxic, minlength=2)
+    lengths = np.array([len(x) for x in words], dtype=np.int64)
+    flat = np.concatenate([np.zeros(0, dtype=np.int64), *words]).view(np.uint64)
+    vocabulary, place = np.unique(flat, return_inverse=True)
+    with_word = [np.bincount(place[np.repeat(toxic, lengths) == c], minlength=len(vocabulary)) for c in (0, 1)]
+    weights = word_weights(with_word[1], with_word[0], max(n[1], 1), max(n[0], 1))
+    vectors = [(p[weights[p] > 0], c[weights[p] > 0]) for p, c in zip(np.split(place, np.cumsum(lengths)[:-1]), counts)]
+    stands_for = np.array([totals.get(c, 0) / max(n[c], 1) for c in (0, 1)])
+    votes = stands_for[toxic]
+    share = lambda own: float(votes[own] @ toxic[own] / max(votes[own].sum(), 1e-9))
+    plain = np.array([not len(p) for p, _ in vectors], dtype=bool)
+    rate = share(np.ones(len(toxic), dtype=bool))
+    # Examples with the same heaviest word lie together, so that few blocks can hold the nearest.
+    known = sorted(np.flatnonzero(~plain).tolist(), key=lambda i: (vectors[i][0][weights[vectors[i][0]].argmax()], i))
+    model = NearestExamples(vocabulary, weights, doc_ids[known], votes[known] / min(stands_for[stands_for > 0], default=1.0),
+                            toxic[known].astype(float), share(plain) if plain.any() else rate, rate)
+    model.index([vectors[i] for i in known])
     return model
 
 
@@ -176,8 +200,8 @@ def score_toxicity(docs: DataFrame, model: NearestExamples) -> DataFrame:
     labelled examples) of every row.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. A text that is NULL,
-    empty or without any word of the vocabulary gets the share of toxic texts among
-    such examples, and no evidence.
+    empty or without any word of the examples gets the share of toxic texts among
+    such examples, or among all if there are none, and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample size
 

@@ -39,6 +39,16 @@ def test_search_equals_comparing_all():
         assert np.allclose(got, want[want > 0])
 
 
+def test_rare_words_count(spark):
+    # Made-up texts; "vile" stands for common abuse, "zorbel" for rare abuse.
+    texts = [(i, ("zorbel" if i < 24 else "vile") + f" thing {i}" if i % 4 == 0 else f"kind thing {i}") for i in range(200)]
+    docs = spark.createDataFrame([(*t, "", None) for t in [*texts, (300, "zorbel"), (301, "kind")]], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in score_toxicity(docs, fit_nearest_examples(docs, labels)).collect()}
+    assert got[300].score >= 0.5 and set(got[300].evidence) == set(range(0, 24, 4))
+    assert got[301].score < 0.5
+
+
 def test_odd_rows(spark):
     # Made-up texts; the word "vile" stands for abuse.
     texts = [(i, f"you vile thing {i}" if i % 4 == 0 else f"a kind word {i}") for i in range(200)]
@@ -49,7 +59,7 @@ def test_odd_rows(spark):
     got = score_toxicity(docs, fit_nearest_examples(docs, labels)).collect()
     assert len(got) == len(texts) and all(0 <= r.score <= 1 for r in got)
     assert {r.doc_id for r in got if r.score >= 0.5} == {i for i in range(0, 200, 4)} | {None, 303}
-    assert all(bool(r.evidence) == (r.score >= 0.5) for r in got)
+    assert {r.doc_id for r in got if not r.evidence} == {300, 301, 302}  # those without any word
     none = docs.limit(0)
     assert score_toxicity(none, fit_nearest_examples(none, labels.limit(0))).count() == 0
     assert score_toxicity(docs, fit_nearest_examples(docs, labels.limit(0))).count() == len(texts)
