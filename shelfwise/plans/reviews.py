@@ -74,7 +74,7 @@ def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _band(price: F.Column) -> F.Column:
-    expr = F.when(price.isNull(), F.lit("unpriced"))
+    expr = F.when(price.isNull(), F.lit("unpriced")).when((price < 0) | F.isnan(price), F.lit("invalid"))
     for label, lo, hi in PRICE_BANDS:
         cond = price >= lo if hi is None else (price >= lo) & (price < hi)
         expr = expr.when(cond, F.lit(label))
@@ -83,12 +83,12 @@ def _band(price: F.Column) -> F.Column:
 
 def price_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per price band of the reviewed product row: matches, rated, mean rating.
+    Negative and NaN prices make a band of their own, 'invalid'.
 
     Each review matches every catalogue row of its product; the reviews are
     first reduced to one row per product, so the join is one-to-few.
     """
-    bands = _product(spark, data_dir).select("asin", _band(F.col("price")).alias("band")).where(
-        F.col("band").isNotNull())
+    bands = _product(spark, data_dir).select("asin", _band(F.col("price")).alias("band"))
     stats = ratings.review_stats(_review(spark, data_dir))
     return bands.join(stats, "asin", "inner").groupBy("band").agg(
         F.sum("n_reviews").cast("long").alias("n_reviews"),
@@ -321,14 +321,14 @@ FROM c LEFT JOIN r USING (asin) GROUP BY category
 """
 
 PRICE_BAND_RATINGS_SQL = f"""
-WITH p AS (SELECT asin, CASE WHEN price IS NULL THEN 'unpriced' WHEN price < 0 THEN NULL
+WITH p AS (SELECT asin, CASE WHEN price IS NULL THEN 'unpriced' WHEN price < 0 OR isnan(price) THEN 'invalid'
                              WHEN price < 10 THEN '0-10' WHEN price < 25 THEN '10-25'
                              WHEN price < 50 THEN '25-50' WHEN price < 100 THEN '50-100'
                              ELSE '100+' END AS band FROM product),
 r AS ({_REVIEW_STATS_SQL})
 SELECT band, CAST(sum(n) AS BIGINT) AS n_reviews, CAST(sum(rated) AS BIGINT) AS n_rated,
   CASE WHEN sum(rated) > 0 THEN sum(s) / sum(rated) END AS mean_rating
-FROM p JOIN r USING (asin) WHERE band IS NOT NULL GROUP BY band
+FROM p JOIN r USING (asin) GROUP BY band
 """
 
 MONTHLY_RATING_TREND_SQL = f"""

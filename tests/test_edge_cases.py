@@ -97,3 +97,14 @@ def test_unknown_probe_gives_no_rows(spark):
     assert rows[0]["similarity"] == pytest.approx(0.9 / math.sqrt(0.82))
     assert rows[1]["similarity"] == pytest.approx(0.0)
     assert vectors.where(F.col("vec_id") == 1).count() == 1
+
+
+def test_price_bands_account_for_every_match(spark):
+    prices = [("A", -1.0), ("B", float("nan")), ("C", None), ("D", 0.0), ("E", 100.0), ("F", float("inf")), ("A", 12.0)]
+    rows = " UNION ALL ".join(
+        f"""SELECT '{asin}' AS asin, '' AS title, CAST({'NULL' if price is None else repr(str(price))} AS DOUBLE) AS price,
+        '' AS imUrl, '' AS brand, CAST(NULL AS ARRAY<ARRAY<STRING>>) AS categories, CAST(NULL AS MAP<STRING, INT>) AS salesRank,
+        CAST(NULL AS MAP<STRING, ARRAY<STRING>>) AS related, '' AS description""" for asin, price in prices)
+    reviews_of = " UNION ALL ".join(ONE_REVIEW.replace("'A'", f"'{asin}'") for asin in "ABCDEFZ")
+    got = {r.band: r.n_reviews for r in reviews.price_band_ratings(spark, write_tables(spark, {"product": rows, "review": reviews_of})).collect()}
+    assert got == {"invalid": 2, "unpriced": 1, "0-10": 1, "100+": 2, "10-25": 1}

@@ -138,7 +138,7 @@ def test_feature_reports_follow_replaced_tables(spark, sf001, sf0001):
 
     def products(source):
         for table in ("product", "review"):
-            shutil.copy(f"{source}/{table}.parquet", f"{folder}/{table}.parquet")
+            shutil.copyfile(f"{source}/{table}.parquet", f"{folder}/{table}.parquet")
         rows = runs.feature_reports_run(spark, folder).where("report = 'task_0' AND field = 'count_total'").collect()
         return [r["value"] for r in rows], pq.read_metadata(f"{source}/product.parquet").num_rows
 
@@ -196,13 +196,13 @@ def test_streams_take_files_with_old_modification_times(spark, sf001):
 def test_stream_results_match_sql_after_two_batches(spark, sf001):
     folder, table, half = _stream_dir(spark, sf001)
     streams.rating_stats_stream(spark, folder)
-    shutil.copy(f"{sf001}/review.parquet", f"{folder}/review.parquet/part-9.parquet")
+    shutil.copyfile(f"{sf001}/review.parquet", f"{folder}/review.parquet/part-9.parquet")
     # The second file repeats the whole table, so the SQL runs over both files.
     duck_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     both = pd.concat([table.iloc[:half], table])
     both.to_parquet(f"{duck_dir}/review.parquet", index=False)
     for name in ("product", "product_processed", "ml_features_train", "ml_features_test", "embeddings"):
-        shutil.copy(f"{sf001}/{name}.parquet", f"{duck_dir}/{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", f"{duck_dir}/{name}.parquet")
     assert_matches(streams.rating_stats_stream(spark, folder), duck_dir, streams.RATING_STATS_STREAM_SQL)
 
 
