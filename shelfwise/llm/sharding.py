@@ -5,8 +5,8 @@ as a part of one shard's fair share, and goes to the shard where the dot product
 of its weight and the shard's free room is highest. Bytes count most in it.
 
 The few groups above 1/64 of a shard are placed first, by one plan for all
-shards; a group that exceeds a whole shard is cut into quarter shards. All other
-groups are dealt by hash into buckets of a few thousand, and every bucket fills
+shards; a group with more bytes than a whole shard is cut into quarter shards, no
+other group is ever cut. All other groups are dealt by hash into buckets of a few thousand, and every bucket fills
 its part of the room that is left, in parallel.
 """
 
@@ -28,8 +28,9 @@ BUCKET_GROUPS = 4000
 #: Rows that are numbered together.
 BLOCK_ROWS = 500
 _MEASURES = ["bytes", "tokens", "rows"]
-#: How much each measure counts when a shard is chosen.
-IMPORTANCE = np.array([200.0, 1.0, 1.0])
+#: How much each measure counts when a shard is chosen. With a lower weight of the
+#: bytes, shards of a small corpus differ by over half a percent in them.
+IMPORTANCE = np.array([100.0, 1.0, 1.0])
 
 
 def pack(weights: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -51,7 +52,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
     ``size`` (UTF-8 bytes plus 8), ``text_crc32``, ``shard`` (0 to ``shards`` - 1)
     and ``slot`` (0, 1, ... in each shard). A NULL text has no bytes and is equal
-    to other NULLs. Equal texts share a shard unless they exceed one.
+    to other NULLs. Equal texts share a shard unless their bytes exceed one.
     """
     spark = docs.sparkSession
     rows = checkpointed(docs.select(
@@ -68,8 +69,9 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     part = F.greatest(*(F.col(m) / share[m] for m in _MEASURES))
 
     # At most 3 x HEAVY x shards groups.
-    heavy = [(*r[:2], max(1, int(np.ceil(r["part"] * 4))) if r["part"] > 1 else 1)
-             for r in groups.where(part > 1 / HEAVY).select(*key, part.alias("part")).collect()]
+    bytes_part = F.col("bytes") / share["bytes"]
+    heavy = [(*r[:2], int(np.ceil(r["part"] * 4)) if r["part"] > 1 else 1)
+             for r in groups.where(part > 1 / HEAVY).select(*key, bytes_part.alias("part")).collect()]
     schema = "text_crc32 long, text_hash long, pieces int"
     pieces = F.broadcast(spark.createDataFrame(heavy, schema))
     rows = rows.join(pieces, key, "left").withColumn(

@@ -44,6 +44,22 @@ def test_a_text_larger_than_a_shard_is_split(spark):
     assert len(homes.pop("hot " * 20)) > 1 and {len(h) for h in homes.values()} == {1}
 
 
+def test_a_short_text_with_many_copies_stays_together(spark):
+    docs = [(i, "short") for i in range(1500)] + [(5000 + i, f"text {i} " * (20 + i % 300)) for i in range(1500)]
+    homes = check(spark, docs, 24, 0.01)
+    assert {len(h) for h in homes.values()} == {1}
+
+
+def test_bytes_tokens_and_rows_are_spread(spark):
+    rng = random.Random(5)
+    docs = [(i, " ".join("x" * rng.randint(1, 9) for _ in range(int(rng.paretovariate(1.3) * 9) % 700))) for i in range(20_000)]
+    text, sums = dict(docs), defaultdict(lambda: np.zeros(3))
+    for r in shard_documents(spark.createDataFrame([(*d, "x", None) for d in docs], SCHEMA), 8).collect():
+        sums[r.shard] += [r.size, len(text[r.doc_id].split()), 1]
+    loads = np.array(list(sums.values()))
+    assert (np.abs(loads / loads.mean(axis=0) - 1).max(axis=0) <= [0.005, 0.05, 0.05]).all()
+
+
 def test_largest_dot_product_wins():
     room = np.array([[0.5, 0.9, 0.1], [0.5, 0.1, 0.9]])
     assert pack(np.array([[0.0, 0.5, 0.0], [0.0, 0.0, 0.5], [0.1, 0.0, 0.2]]), room).tolist() == [0, 1, 1]
