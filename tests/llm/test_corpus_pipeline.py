@@ -28,3 +28,23 @@ def test_stages_take_effect(spark, tmp_path):
 
 def test_stage_names_are_unique():
     assert len({name for name, _ in corpus_pipeline.STAGES}) == len(STAGES) == 5
+
+
+def test_an_unlabelled_corpus_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} of some length", None) for i in range(20)] + [(20, None, None), (21, "12 .", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()} == set(range(20))
+
+
+def test_columns_named_like_those_of_the_stage_come_back_unchanged(spark):
+    rows = [(1, "the dog and the cat", "en", "mine", 7), (2, None, "en", "x", 8), (3, "собака и кошка живут в доме", None, "x", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, Language string, language_ int")
+    got = corpus_pipeline.identified(spark, docs, "")
+    assert got.schema == docs.schema and [tuple(r) for r in got.collect()] == rows[:1]
+
+
+def test_empty_corpus(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert run(spark, str(tmp_path)).count() == 0

@@ -49,3 +49,22 @@ def test_odd_rows(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert identify_languages(none, fit_language_filter(none)).count() == 0
     assert {r.language.name for r in identify_languages(frame, fit_language_filter(none)).collect()} == {"und"}
+
+
+def test_more_languages_than_a_word_has_bits(spark):
+    rng = np.random.default_rng(8)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    words = {f"l{i:03}": ["".join(rng.choice(letters, 6)) for _ in range(40)] for i in range(150)}
+    text = lambda lang: " ".join(rng.choice(words[lang], 30))
+    learn = spark.createDataFrame([(i * 150 + j, text(lang), lang, "", "") for i in range(3) for j, lang in enumerate(words)], SCHEMA)
+    ask = spark.createDataFrame([(j, text(lang), lang, "", "") for j, lang in enumerate(words)], SCHEMA)
+    model = fit_language_filter(learn)
+    assert len(model.languages) == 150 and model.table.shape[0] == 3
+    assert all(r.language.name == r.lang for r in identify_languages(ask, model).collect())
+
+
+def test_a_language_never_learned_is_foreign(spark):
+    learned = spark.createDataFrame([(1, "the dog and the cat " * 9, "en", "", "")], SCHEMA)
+    rows = [(1, "собака и кошка живут в доме", None, "", ""), (2, "кот", None, "", ""), (3, "a dog", None, "", "")]
+    got = identify_languages(spark.createDataFrame(rows, SCHEMA), fit_language_filter(learned))
+    assert {r.doc_id: r.language.foreign for r in got.collect()} == {1: True, 2: False, 3: False}
