@@ -8,6 +8,7 @@ but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.llm.decontaminate import decontaminate
 from shelfwise.llm.language import UNKNOWN, fit_language_filter, identify_languages
@@ -20,9 +21,20 @@ from shelfwise.sources.sinks import write_version
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without text or letters go."""
-    found = identify_languages(docs, fit_language_filter(docs))
-    return found.where(found["language.name"] != UNKNOWN).select(docs.columns)
+    """Documents in a language of the corpus.
+
+    Those without text or letters go, and so do longer ones that have nothing in
+    common with any language named in ``lang``. A corpus without such names keeps
+    every text with a letter.
+    """
+    model = fit_language_filter(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    column = "language"
+    while column in map(str.lower, docs.columns):
+        column += "_"
+    found = identify_languages(docs, model, column)
+    return found.where((found[column]["name"] != UNKNOWN) & ~found[column]["foreign"]).drop(column)
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,5 +72,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         folder = f"{run_folder(spark, 'corpus_pipeline', data_dir)}/{name.replace(' ', '_')}"
-        docs = spark.read.parquet(write_version(spark, stage(spark, docs, data_dir), folder))
+        docs = spark.read.parquet(write_version(spark, stage(spark, docs, data_dir), folder, keep=2))
     return docs
