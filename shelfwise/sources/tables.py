@@ -53,6 +53,29 @@ ML_FEATURES = T.StructType([
     T.StructField("overall", T.DoubleType()),
 ])
 
+PRODUCT_RECRAWL = T.StructType([
+    T.StructField("asin", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("categories", T.ArrayType(T.ArrayType(T.StringType()))),
+])
+
+LISTINGS = T.StructType([
+    T.StructField("listing_id", T.LongType()),
+    T.StructField("shop", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("brand", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("pack_size", T.LongType()),
+    T.StructField("price", T.DoubleType()),
+])
+
+SEARCHES = T.StructType([
+    T.StructField("search_id", T.LongType()),
+    T.StructField("words", T.StringType()),
+])
+
 EMBEDDINGS = T.StructType([
     T.StructField("vec_id", T.LongType()),
     T.StructField("embedding", T.ArrayType(T.FloatType())),
@@ -66,6 +89,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "product_processed": PRODUCT_PROCESSED,
     "ml_features_train": ML_FEATURES,
     "ml_features_test": ML_FEATURES,
+    "product_recrawl": PRODUCT_RECRAWL,
+    "listings": LISTINGS,
+    "searches": SEARCHES,
     "embeddings": EMBEDDINGS,
 }
 
