@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from shelfwise.operators import text
+from shelfwise.operators import text, vector_index
 from shelfwise.plans._io import saved_report
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import save_model
@@ -144,6 +144,14 @@ def embedding_cosine_top_k(spark: SparkSession, data_dir: str,
     return text.cosine_top_k(table, probe_rows, "vec_id", "embedding", k)
 
 
+def embedding_index_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every embedding, its ``k`` nearest others by cosine, answered from an index that
+    is saved first. At least 95 % of them are the true ones."""
+    path = f"{run_folder(spark, 'indexes', data_dir)}/embeddings"
+    vector_index.build_index(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", path, k)
+    return vector_index.search_index(spark, path, k=k).withColumnRenamed("id", "vec_id")
+
+
 # ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 TITLE_VOCABULARY_SQL = """
