@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from shelfwise.session import RECOMMENDED_CONF
 
 TABLES = ["product", "review", "review_arrivals", "product_processed", "ml_features_train",
-          "ml_features_test", "embeddings"]
+          "ml_features_test", "embeddings", "product_recrawl", "listings", "searches"]
 
 
 def data_root() -> str:
