@@ -67,6 +67,17 @@ def co_reviewed(review: DataFrame, k: int = 10) -> DataFrame:
         "asin", "rank", "similar_asin", "n_shared", "similarity")
 
 
+def recommended(review: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:
+    """Per reviewer, the ``k`` products with the highest summed similarity to those they
+    reviewed, among all that :func:`co_reviewed` lists and they have not reviewed."""
+    own = review.select("reviewerID", "asin").distinct()
+    scores = own.join(similar, "asin").groupBy("reviewerID", F.col("similar_asin").alias("asin")).agg(
+        F.round(F.sum("similarity"), 9).alias("score"))
+    best = Window.partitionBy("reviewerID").orderBy(F.desc("score"), "asin")
+    return scores.join(own, ["reviewerID", "asin"], "left_anti").withColumn("rank", F.row_number().over(best)).where(
+        F.col("rank") <= k).select("reviewerID", "rank", "asin", "score")
+
+
 def dense_core(review: DataFrame, k: int = 4) -> DataFrame:
     """The largest set of (reviewer, product) pairs in which every reviewer has at
     least ``k`` products and every product at least ``k`` reviewers.

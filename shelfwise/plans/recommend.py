@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.functions.text import word_count
-from shelfwise.operators import recommend, regression
+from shelfwise.operators import itemsets, recommend, regression
 from shelfwise.plans._io import saved_report, saved_table
 from shelfwise.plans.models import DEPTHS
 from shelfwise.plans.reports import catalogue_features_of
@@ -43,6 +43,18 @@ def co_reviewed_products(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return recommend.co_reviewed(_review(spark, data_dir), k)
 
 
+def frequent_product_sets(spark: SparkSession, data_dir: str, least: int = 10) -> DataFrame:
+    """Products that at least ``least`` reviewers all reviewed, as rules that say which
+    product goes with which others, and how much more often than by chance."""
+    return itemsets.frequent_rules(_review(spark, data_dir), "reviewerID", "asin", least)
+
+
+def reviewer_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per reviewer, the ``k`` products most similar to those they reviewed and new to them."""
+    review = _review(spark, data_dir)
+    return recommend.recommended(review, recommend.co_reviewed(review, 10), k)
+
+
 def review_core(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """The dense core of the reviews, in which every reviewer and every product has
     at least ``k`` partners."""
@@ -161,3 +173,10 @@ SELECT asin, CAST(row_number() OVER w AS INTEGER) AS rank, similar_asin, n_share
 FROM j WINDOW w AS (PARTITION BY asin ORDER BY similarity DESC, n_shared DESC, similar_asin)
 QUALIFY rank <= 10
 """
+
+REVIEWER_RECOMMENDATIONS_SQL = f"""
+WITH c AS ({CO_REVIEWED_PRODUCTS_SQL}), o AS (SELECT DISTINCT reviewerID, asin FROM review),
+s AS (SELECT reviewerID, similar_asin AS asin, round(sum(similarity), 9) AS score FROM o JOIN c USING (asin) GROUP BY ALL)
+SELECT reviewerID, CAST(row_number() OVER w AS INTEGER) AS rank, asin, score FROM s ANTI JOIN o USING (reviewerID, asin)
+WINDOW w AS (PARTITION BY reviewerID ORDER BY score DESC, asin) QUALIFY rank <= 10
+"""
