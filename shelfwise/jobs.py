@@ -11,8 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import (
-    blocks, catalog, categories, encoding, models, recommend, related, reports, reviews, runs, text)
-from shelfwise.streaming import reviews as review_streams
+    activity, blocks, catalog, categories, changes, encoding, listings, models, recommend, related, reports,
+    reviews, runs, text)
+from shelfwise.streaming import bursts, reviews as review_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -100,6 +101,18 @@ JOBS: dict[str, Job] = {
     "review_dedup_stream": review_streams.review_dedup_stream,
     "daily_review_stream": review_streams.daily_review_stream,
     "top_products_stream": review_streams.top_products_stream,
+    "catalog_changes": changes.catalog_changes,
+    "catalog_refresh_run": changes.catalog_refresh_run,
+    "catalog_record_linkage": listings.catalog_record_linkage,
+    "price_from_other_columns": listings.price_from_other_columns,
+    "embedding_index_search": text.embedding_index_search,
+    "review_text_search": text.review_text_search,
+    "frequent_product_sets": recommend.frequent_product_sets,
+    "reviewer_recommendations": recommend.reviewer_recommendations,
+    "also_viewed_triangles": related.also_viewed_triangles,
+    "rating_shift_points": activity.rating_shift_points,
+    "distinct_reviewers_by_period": activity.distinct_reviewers_by_period,
+    "review_bursts": bursts.review_bursts,
 }
 
 #: Single building blocks run over the real tables (see ``plans.blocks``).

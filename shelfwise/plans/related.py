@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import relations
+from shelfwise.operators import relations, triangles
 from shelfwise.sources.tables import read_table
 
 
@@ -49,6 +49,13 @@ def also_viewed_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.page_rank(_product(spark, data_dir))
 
 
+def also_viewed_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, how many products are viewed along with it, and which share of their
+    pairs is viewed together too: high within a niche, low around a bestseller."""
+    links = relations.distinct_links(_product(spark, data_dir))
+    return triangles.clustering(links).withColumnRenamed("node", "asin")
+
+
 # ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 RELATED_EDGES_SQL = """
@@ -116,3 +123,13 @@ SELECT b.asin, CAST(coalesce(agg.n_members, 0) AS INTEGER) AS n_members,
        b.price + coalesce(agg.s, 0) AS bundle_price
 FROM b LEFT JOIN agg USING (rid)
 """
+
+ALSO_VIEWED_TRIANGLES_SQL = """
+WITH l AS (SELECT asin AS x, unnest(related['also_viewed']) AS y FROM product),
+e AS (SELECT x, y FROM l WHERE x <> y UNION SELECT y, x FROM l WHERE x <> y),
+n AS (SELECT x AS asin, count(*) AS n_neighbours FROM e GROUP BY x),
+t AS (SELECT a.x AS asin, count(*) // 2 AS n FROM e a JOIN e b ON a.x = b.x JOIN e c ON c.x = a.y AND c.y = b.y GROUP BY a.x)
+SELECT asin, n_neighbours, coalesce(n, 0) AS n_triangles,
+  CASE WHEN n_neighbours > 1 THEN coalesce(n, 0) / (n_neighbours * (n_neighbours - 1) / 2) END AS clustering
+FROM n LEFT JOIN t USING (asin)
+"""

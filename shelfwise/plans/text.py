@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from shelfwise.operators import text, vector_index
+from shelfwise.operators import text, text_search, vector_index
 from shelfwise.plans._io import saved_report
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import save_model
@@ -152,6 +152,17 @@ def embedding_index_search(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return vector_index.search_index(spark, path, k=k).withColumnRenamed("id", "vec_id")
 
 
+REVIEW_KEY = ["reviewerID", "asin", "unixReviewTime"]
+
+
+def review_text_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each search of a few words, the ``k`` reviews that match it best, answered from an
+    index of all review texts that is saved first."""
+    path = f"{run_folder(spark, 'indexes', data_dir)}/review_texts"
+    text_search.build_text_index(read_table(spark, data_dir, "review"), REVIEW_KEY, "reviewText", path)
+    return text_search.search_texts(spark, path, read_table(spark, data_dir, "searches"), REVIEW_KEY, k)
+
+
 # ---- SQL (DuckDB) stating the same results, used by the tests ----
 
 TITLE_VOCABULARY_SQL = """
