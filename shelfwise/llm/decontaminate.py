@@ -23,8 +23,9 @@ from shelfwise.llm.textbytes import ALPHANUMERIC, LOWER, find_words, text_slices
 from shelfwise.session import checkpointed
 
 WINDOW_WORDS = 10
-#: Most benchmark text, in bytes, that is broadcast at once.
-PART_BYTES = 32 << 20
+#: Most benchmark text, in bytes, that is broadcast at once. Its index takes about eight
+#: times as much memory in each Python worker, and three times that where it is built.
+PART_BYTES = 16 << 20
 
 _REPORT = "doc_id long, text_hash long, n_words long, spans array<struct<start:int,stop:int>>, items array<string>"
 
@@ -34,44 +35,69 @@ class _Size:
     """The benchmark windows of one length, sorted by hash."""
 
     hashes: np.ndarray
-    words: list[bytes]
-    items: list[list[str]]
+    at: np.ndarray  # number of the first word of one occurrence of each
+    edges: np.ndarray  # the items of window i are owners[edges[i]:edges[i + 1]]
+    owners: np.ndarray
     maybe: np.ndarray
     shift: np.uint64
 
 
-def _window_index(items: list[tuple[str | None, str]], size: int) -> dict[int, _Size]:
-    """Hash index of the benchmark windows, by window length."""
-    found: dict[int, dict[int, tuple[bytes, set]]] = defaultdict(dict)
-    texts = pa.array([text for _, text in items], pa.string())
+@dataclass
+class _Index:
+    """All benchmark windows and the text that they are compared with, in flat arrays."""
+
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    items: list[str | None]
+    sizes: dict[int, _Size]
+
+    def plain(self, size: _Size, window: int, length: int) -> bytes:
+        return _plain(self.text, self.starts, self.ends, int(size.at[window]), length)
+
+    def named(self, size: _Size, window: int) -> list[str]:
+        owners = size.owners[size.edges[window]:size.edges[window + 1]].tolist()
+        return [self.items[i] for i in owners if self.items[i] is not None]
+
+
+def _window_index(items: list[tuple[str | None, str]], size: int) -> _Index:
+    """Hash index of the benchmark windows: all of ``size`` words, and whole shorter items."""
+    texts, n_text, n_words = pa.array([text for _, text in items], pa.string()), 0, 0
+    parts: list[tuple] = []
+    found: dict[int, list[tuple]] = defaultdict(list)
     for row, _, data, offsets in text_slices(texts):
         words, starts, ends, first = find_words(data, offsets, ALPHANUMERIC)
-        codes = LOWER[data]
-        for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-            length = min(size, b - a)
-            if not length:
-                continue
-            for j, key in enumerate(windows(words[a:b], length).tolist(), a):
-                plain = _plain(codes, starts, ends, j, length)
-                found[length].setdefault(key, (plain, set()))[1].add(items[row + i][0])
-    index = {}
-    for length, by_hash in found.items():
-        hashes = np.array(sorted(by_hash), dtype=np.uint64)
-        bits = min(27, max(16, int(len(hashes)).bit_length() + 6))
+        counts = np.diff(first)
+        for length in np.unique(np.minimum(counts, size)).tolist():
+            if length:
+                chosen = np.flatnonzero(counts >= size if length == size else counts == length)
+                times = counts[chosen] - length + 1
+                owner = np.repeat(chosen, times)
+                at = np.repeat(first[chosen] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                found[length].append((windows(words, length)[at], (at + n_words).astype(np.int32), (owner + row).astype(np.int32)))
+        parts.append((LOWER[data], (starts + n_text).astype(np.int32), (ends + n_text).astype(np.int32)))
+        n_text, n_words = n_text + len(data), n_words + len(words)
+    sizes = {}
+    for length, of in found.items():
+        hashes, at, owner = map(np.concatenate, zip(*of))
+        order = np.lexsort((owner, hashes))
+        hashes, at, owner = hashes[order], at[order], owner[order]
+        fresh = np.concatenate(([True], (np.diff(hashes) != 0) | (np.diff(owner) != 0)))
+        hashes, at, owner = hashes[fresh], at[fresh], owner[fresh]
+        begins = np.flatnonzero(np.concatenate(([True], np.diff(hashes) != 0)))
+        bits = min(25, max(16, len(begins).bit_length() + 4))
         maybe = np.zeros(1 << bits, dtype=bool)
         maybe[hashes >> np.uint64(64 - bits)] = True
-        rows = [by_hash[h] for h in hashes.tolist()]
-        index[length] = _Size(hashes, [w for w, _ in rows],
-                              [sorted(i for i in ids if i is not None) for _, ids in rows],
-                              maybe, np.uint64(64 - bits))
-    return index
+        sizes[length] = _Size(hashes[begins], at[begins], np.append(begins, len(owner)).astype(np.int32), owner, maybe, np.uint64(64 - bits))
+    text, starts, ends = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.uint8), np.zeros(0, np.int32), np.zeros(0, np.int32))
+    return _Index(text, starts, ends, [item for item, _ in items], sizes)
 
 
 def _plain(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: int, length: int) -> bytes:
     return b" ".join(codes[starts[i]:ends[i]].tobytes() for i in range(at, at + length))
 
 
-def _scan(texts: pa.Array, index: dict[int, _Size]) -> Iterator[tuple]:
+def _scan(texts: pa.Array, index: _Index) -> Iterator[tuple]:
     """Per run of texts: first row, end row, bytes, offsets, word starts and ends,
     first word of each text, whether each word is hit, and the items by row."""
     for row, end, data, offsets in text_slices(texts):
@@ -79,7 +105,7 @@ def _scan(texts: pa.Array, index: dict[int, _Size]) -> Iterator[tuple]:
         change = np.zeros(len(words) + 1, dtype=np.int64)
         items: dict[int, set] = defaultdict(set)
         codes = None
-        for length, known in index.items():
+        for length, known in index.sizes.items():
             hashes = windows(words, length)
             at = np.flatnonzero(known.maybe[hashes >> known.shift])
             if not len(at):
@@ -89,10 +115,10 @@ def _scan(texts: pa.Array, index: dict[int, _Size]) -> Iterator[tuple]:
             sure = (known.hashes[place] == hashes[at]) & (at + length <= first[text + 1])
             for i, p, t in zip(at[sure].tolist(), place[sure].tolist(), text[sure].tolist()):
                 codes = LOWER[data] if codes is None else codes
-                if _plain(codes, starts, ends, i, length) == known.words[p]:
+                if _plain(codes, starts, ends, i, length) == index.plain(known, p, length):
                     change[i] += 1
                     change[i + length] -= 1
-                    items[row + t].update(known.items[p])
+                    items[row + t].update(index.named(known, p))
         yield row, end, data, offsets, starts, ends, first, np.cumsum(change[:-1]) > 0, items
 
 
