@@ -31,8 +31,8 @@ def listing(i, price, title="red tea"):
 def test_own_price_has_no_say(spark):
     rows = [listing(i, 5.0 + i % 7, f"tea {i % 5}") for i in range(60)]
     estimate = lambda rows: {r.listing_id: r.estimate for r in estimated_prices(spark.createDataFrame(rows, LISTINGS)).collect()}
-    before, changed = estimate(rows), estimate([listing(7, 1e9), *(r for r in rows if r[0] != 7)])
-    assert changed[7] == pytest.approx(estimate([listing(7, None), *(r for r in rows if r[0] != 7)])[7], rel=1e-6)
+    before, changed = estimate(rows), estimate([listing(7, 1e9, "tea 2"), *(r for r in rows if r[0] != 7)])
+    assert changed[7] == pytest.approx(estimate([listing(7, None, "tea 2"), *(r for r in rows if r[0] != 7)])[7], rel=1e-6)
     assert any(abs(before[i] - changed[i]) > 1 for i in range(60) if i != 7)
 
 
