@@ -23,7 +23,7 @@ from shelfwise.session import checkpointed
 
 
 def page_rank(product: DataFrame, relation: str = "also_viewed", follow: float = 0.85,
-              tolerance: float = 0.001) -> DataFrame:
+              tolerance: float = 0.004) -> DataFrame:
     """How often a shopper who keeps following ``relation`` links comes across each
     product, listed keys without a catalogue row included.
 
@@ -31,8 +31,12 @@ def page_rank(product: DataFrame, relation: str = "also_viewed", follow: float =
     no link leads on, goes to any product. Both kinds of jump reach all products
     alike, so scores are proportional to the visits of shoppers who start once
     at every product and leave for good at their first jump. Those visits are
-    added up step by step until all steps to come add less than ``tolerance`` of
-    any score; each step is written to the checkpoint folder.
+    added up step by step until the steps to come add less than ``tolerance`` of
+    every product's own score. If no product's visits shrank by less than a factor
+    from one step to the next, none will later, so they end as a geometric series and
+    the number of steps does not grow with the catalogue. Where visits swing between
+    products for ever, the bound on all visits to come ends the steps instead. One
+    running total is written to the checkpoint folder after each step.
     """
     listed = product.select("asin", F.explode(map_list("related", relation)).alias("target"))
     links = listed.where("target IS NOT NULL AND target <> asin").distinct()
@@ -43,20 +47,23 @@ def page_rank(product: DataFrame, relation: str = "also_viewed", follow: float =
             F.col("target").alias("asin"), F.lit(False).alias("in_catalog")))
     nodes = checkpointed(nodes.groupBy("asin").agg(F.max("in_catalog").alias("in_catalog")))
 
-    step = nodes.select("asin", F.lit(1.0).alias("visits"))
-    visits = step
+    visits = nodes.select("asin", F.lit(1.0).alias("visits"), F.lit(1.0).alias("step"))
     while True:
-        step = checkpointed(links.join(step, "asin").groupBy(F.col("target").alias("asin")).agg(
-            (F.sum(F.col("visits") / F.col("n_out")) * follow).alias("visits")))
-        visits = visits.unionByName(step)
-        total = step.agg(F.sum("visits")).first()[0] or 0.0
+        following = links.join(visits.where("step > 0").select("asin", "step"), "asin").groupBy(F.col("target").alias("asin")).agg(
+            (F.sum(F.col("step") / F.col("n_out")) * follow).alias("next"))
+        following = visits.join(following, "asin", "left").withColumn("next", F.coalesce("next", F.lit(0.0)))
+        visits = checkpointed(following.select(
+            "asin", (F.col("visits") + F.col("next")).alias("visits"), F.col("next").alias("step"),
+            F.coalesce(F.try_divide("next", "step"), F.lit(0.0)).alias("factor")))
+        last = visits.agg(F.max("factor").alias("factor"), F.max(F.col("step") / F.col("visits")).alias("share"),
+                          F.sum("step").alias("total")).first()
+        factor, share, total = (last[c] or 0.0 for c in ("factor", "share", "total"))
         # No later step has more visits than ``follow`` times the one before, and
         # every product has at least the one visit it started with.
-        if total * follow / (1 - follow) <= tolerance:
+        if (factor < 1 and share * factor / (1 - factor) <= tolerance) or total * follow / (1 - follow) <= tolerance:
             break
-    scores = visits.groupBy("asin").agg(F.sum("visits").alias("visits"))
     everywhere = visits.agg(F.sum("visits").alias("all_visits"))
-    return scores.join(nodes, "asin").crossJoin(F.broadcast(everywhere)).select(
+    return visits.join(nodes, "asin").crossJoin(F.broadcast(everywhere)).select(
         "asin", (F.col("visits") / F.col("all_visits")).alias("score"), "in_catalog")
 
 

@@ -13,7 +13,7 @@ from shelfwise.operators import itemsets, recommend, regression
 from shelfwise.plans._io import saved_report, saved_table
 from shelfwise.plans.models import DEPTHS
 from shelfwise.plans.reports import catalogue_features_of
-from shelfwise.session import ensure_checkpoint_dir, run_folder
+from shelfwise.session import checkpointed, ensure_checkpoint_dir, run_folder
 from shelfwise.sources.sinks import save_model
 from shelfwise.sources.tables import read_table
 
@@ -22,9 +22,9 @@ NUMBERS = ("productCount", "productMean", "reviewerCount", "reviewerMean", "best
            "countAlsoViewed", "meanPriceAlsoViewed", "meanImputedPrice", "medianImputedPrice")
 
 
-#: Fewest examples in a leaf of the rating tree. Single ratings say little about the
-#: next one, so smaller leaves learn noise.
-LEAF_EXAMPLES = 100
+#: Fewest examples in a leaf of the rating tree, tried together with its depth. Single
+#: ratings say little about the next one, so small leaves learn noise.
+LEAF_EXAMPLES = (30, 100, 300, 1000)
 
 
 def _review(spark, data_dir):
@@ -117,8 +117,8 @@ def rating_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a regression tree on the earlier three quarters of the rated reviews and
     score it on the later ones.
 
-    The tree's depth is the one that does best on the latest quarter of the
-    fitting examples. The examples, the tree, its test predictions and the
+    The tree's depth and the size of its leaves are those that do best on the latest
+    quarter of the fitting examples; test examples have no say in them. The examples, the tree, its test predictions and the
     report, which is returned, are saved.
     """
     examples = saved_table(spark, data_dir, "rating_examples", rating_examples(
@@ -134,10 +134,11 @@ def rating_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inner_cut = time_holding(fit)
     early = fit.where(F.col("unixReviewTime") <= inner_cut)
     late = fit.where(F.col("unixReviewTime") > inner_cut)
-    depth = regression.choose_depth(regression.search_depth(
-        _with_vectors(early, early), _with_vectors(late, early), DEPTHS,
-        min_rows=LEAF_EXAMPLES))
-    model = regression.fit_tree(_with_vectors(fit, fit), depth, min_rows=LEAF_EXAMPLES)
+    learn, valid = (checkpointed(_with_vectors(part, early)) for part in (early, late))
+    tried = {(depth, leaf): error for leaf in LEAF_EXAMPLES
+             for depth, error in regression.search_depth(learn, valid, DEPTHS, min_rows=leaf)}
+    depth, leaf = regression.choose_depth(list(tried.items()))
+    model = regression.fit_tree(_with_vectors(fit, fit), depth, min_rows=leaf)
     save_model(spark, model, f"{run_folder(spark, 'models', data_dir)}/rating_tree")
     predictions = saved_table(spark, data_dir, "rating_predictions", model.transform(
         _with_vectors(test, fit)).select("reviewerID", "asin", "unixReviewTime", "overall", "prediction"))

@@ -52,6 +52,21 @@ def test_page_rank_matches_the_solved_equation(spark):
     assert [a for a in nodes if not got[a]["in_catalog"]] == ["X"]
 
 
+def test_page_rank_of_rings_and_hubs(spark):
+    """A ring, a hub that all point to, and a pair that most visits swing between."""
+    swing = {"a": ["b"], "b": ["a"]} | {f"to{i}": ["a"] for i in range(50)}
+    links = swing | {f"n{i}": [f"n{(i + 1) % 30}", "hub"] for i in range(30)} | {"hub": ["n0"], "n3": ["n4"]} | {f"leaf{i}": ["hub"] for i in range(300)}
+    product = spark.createDataFrame([(a, {"also_viewed": t}) for a, t in links.items()], "asin string, related map<string, array<string>>")
+    nodes = list(links)
+    moves = np.zeros((len(nodes), len(nodes)))
+    for a, to in links.items():
+        for t in to:
+            moves[nodes.index(a), nodes.index(t)] = 1 / len(to)
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))
+    got = {r["asin"]: r["score"] for r in relations.page_rank(product).collect()}
+    assert [got[a] for a in nodes] == pytest.approx(list(exact), rel=0.01)
+
+
 def test_numbers_have_no_gaps(spark):
     values = spark.range(1000).selectExpr("CAST(id % 300 AS STRING) AS key").repartition(7)
     found = recommend.numbered(values, "key", "no").collect()
