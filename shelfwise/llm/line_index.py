@@ -30,7 +30,11 @@ SHARD_LINES = 10_000
 _SPACE = b" \t\n\x0b\x0c\r"
 _SLOTS, _MOVES = 4, 500
 _LINE = ["a", "b"]
-_FILTERS = "batch string, shards long, shard long, filter binary"
+_TABLES = {"holders": "doc_id long, a long, b long, batch string",
+           "counts": "a long, b long, batch string, n_docs long, first_doc long",
+           "filters": "batch string, shards long, shard long, filter binary"}
+#: Parts in which the job adds a corpus.
+BATCHES = 3
 
 
 class CuckooFilter:
@@ -121,77 +125,89 @@ def _holders(docs: DataFrame) -> DataFrame:
 class LineIndex:
     """Lines of the documents added so far, kept in ``folder`` on a shared store.
 
-    Every change writes a new version, so a change that breaks off leaves the
-    index as it was. One writer at a time.
+    The tables consist of parts, one for each batch added. A small state names the parts
+    that count, so a change that breaks off leaves the index as it was. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _parts(self) -> dict[str, list[str]]:
+        """Folders that make up each table now."""
         state = latest_version(self.spark, f"{self.folder}/state")
-        if state is None:
-            return self.spark.createDataFrame([], schema)
-        paths = self.spark.read.parquet(state).first()
-        return self.spark.read.schema(schema).parquet(paths[name])
+        return self.spark.read.parquet(state).first().asDict() if state else {name: [] for name in _TABLES}
+
+    def _read(self, name: str) -> DataFrame:
+        paths = self._parts()[name]
+        return self.spark.read.schema(_TABLES[name]).parquet(*paths) if paths else self.spark.createDataFrame([], _TABLES[name])
 
     def holders(self) -> DataFrame:
         """``doc_id``, line (``a``, ``b``) and the ``batch`` whose filters hold the line."""
-        return self._read("holders", "doc_id long, a long, b long, batch string")
+        return self._read("holders")
 
     def counts(self) -> DataFrame:
         """Per line its ``batch``, ``n_docs`` and the smallest ``doc_id`` that holds it."""
-        return self._read("counts", "a long, b long, batch string, n_docs long, first_doc long")
+        return self._read("counts").groupBy(*_LINE).agg(
+            F.min("batch").alias("batch"), F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"))
 
     def filters(self) -> DataFrame:
-        return self._read("filters", _FILTERS)
+        return self._read("filters")
 
-    def _save(self, holders: DataFrame, filters: DataFrame) -> None:
-        """Write the tables, then the one-row state that makes them current."""
-        held = write_version(self.spark, holders.select("doc_id", *_LINE, "batch"), f"{self.folder}/holders")
+    def _save(self, holders: DataFrame, filters: DataFrame, before: dict[str, list[str]]) -> None:
+        """Write new parts of the tables, then the one-row state that joins them to those ``before``."""
+        write = lambda name, rows: write_version(self.spark, rows, f"{self.folder}/{name}")
+        held = write("holders", holders.select("doc_id", *_LINE, "batch"))
         counts = self.spark.read.parquet(held).groupBy(*_LINE).agg(
             F.min("batch").alias("batch"), F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc"))
-        state = (held, write_version(self.spark, counts, f"{self.folder}/counts"),
-                 write_version(self.spark, filters, f"{self.folder}/filters"))
-        write_version(self.spark, self.spark.createDataFrame([state], "holders string, counts string, filters string"),
+        made = {"holders": held, "counts": write("counts", counts), "filters": write("filters", filters)}
+        state = [tuple([*before[name], made[name]] for name in _TABLES)]
+        write_version(self.spark, self.spark.createDataFrame(state, ", ".join(f"{name} array<string>" for name in _TABLES)),
                       f"{self.folder}/state", one_file=True)
 
-    def _maybe_stored(self, lines: DataFrame) -> DataFrame:
-        """Those ``lines`` that some filter reports."""
-        sizes = [tuple(r) for r in self.filters().select("batch", "shards").distinct().collect()]  # one row per added batch
-        if not sizes:
+    def _maybe_stored(self, lines: DataFrame, groups: int) -> DataFrame:
+        """Those ``lines`` that some filter reports.
+
+        Lines are dealt into ``groups`` once, and each filter is sent to the groups whose
+        lines it may hold. Both numbers are powers of two, so either the groups of a filter or
+        the filters of a group follow from its number.
+        """
+        if not self._parts()["filters"]:
             return lines.limit(0)
-        places = F.explode(F.array(*(F.struct(F.lit(b).alias("batch"), F.pmod("a", F.lit(n)).alias("shard")) for b, n in sizes)))
+        own = F.when(F.col("shards") < groups, F.expr(f"sequence(shard, {groups - 1}L, shards)")).otherwise(F.array(F.col("shard") % groups))
 
         def probe(lines: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
-            if lines.empty or filters.empty:
-                return lines[_LINE].iloc[:0]
-            table = np.frombuffer(filters["filter"].iloc[0], dtype=np.uint16).reshape(-1, _SLOTS)
-            return lines[_LINE][CuckooFilter(table).holds(lines["b"].to_numpy())]
+            a, b, found = lines["a"].to_numpy(), lines["b"].to_numpy(), np.zeros(len(lines), dtype=bool)
+            for shards, shard, data in zip(filters["shards"], filters["shard"], filters["filter"]):
+                at = np.flatnonzero(~found & (a % shards == shard))
+                found[at] = CuckooFilter(np.frombuffer(data, dtype=np.uint16).reshape(-1, _SLOTS)).holds(b[at])
+            return lines.loc[found, _LINE]
 
-        return (lines.select(*_LINE, places.alias("at")).select(*_LINE, "at.*").groupBy("batch", "shard")
-                .cogroup(self.filters().groupBy("batch", "shard")).applyInPandas(probe, "a long, b long").distinct())
+        filters = self.filters().select("shards", "shard", "filter", F.explode(own).alias("group"))
+        return (lines.select(*_LINE, F.pmod("a", F.lit(groups)).alias("group")).groupBy("group")
+                .cogroup(filters.groupBy("group")).applyInPandas(probe, "a long, b long"))
 
     def add(self, docs: DataFrame) -> None:
-        """Add documents whose ids are not in the index yet."""
-        batch = uuid.uuid4().hex
+        """Add documents whose ids are not in the index yet. What is stored stays as it is;
+        the exact tables are read only for lines that a filter reports."""
+        batch, before = uuid.uuid4().hex, self._parts()
         fresh = checkpointed(_holders(docs))
         lines = checkpointed(fresh.select(*_LINE).distinct())
-        known = checkpointed(self._maybe_stored(lines).join(self.counts().select(*_LINE, "batch"), _LINE))
+        shards = 1 << (max(1, -(-lines.count() // SHARD_LINES)) - 1).bit_length()
+        known = checkpointed(self._read("counts").select(*_LINE, "batch").join(self._maybe_stored(lines, shards), _LINE).distinct())
         new = lines.join(known, _LINE, "left_anti")
-        shards = max(1, -(-lines.count() // SHARD_LINES))
 
         def build(lines: pd.DataFrame) -> pd.DataFrame:
             made = CuckooFilter.build(np.sort(lines["b"].to_numpy()))
             return pd.DataFrame({"batch": [batch], "shards": [shards], "shard": [int(lines["a"].iloc[0]) % shards],
                                  "filter": [made.table.tobytes()]})
 
-        filters = new.groupBy(F.pmod("a", F.lit(shards))).applyInPandas(build, _FILTERS)
+        filters = new.groupBy(F.pmod("a", F.lit(shards))).applyInPandas(build, _TABLES["filters"])
         held = fresh.join(known, _LINE, "left").withColumn("batch", F.coalesce("batch", F.lit(batch)))
-        self._save(self.holders().unionByName(held), self.filters().unionAll(filters))
+        self._save(held, filters, before)
 
     def delete(self, doc_ids: DataFrame) -> None:
-        """Forget the documents named in the first column of ``doc_ids``."""
+        """Forget the documents named in the first column of ``doc_ids``. Writes all tables
+        anew, each in one part."""
         gone = doc_ids.select(F.col(doc_ids.columns[0]).cast("long").alias("doc_id")).distinct()
         left = checkpointed(self.holders().join(gone, "doc_id", "left_anti"))
         free = self.counts().join(left, _LINE, "left_anti")
@@ -208,8 +224,8 @@ class LineIndex:
         placed = free.join(sizes.select("batch", "shards").distinct(), "batch").select(
             "batch", F.pmod("a", "shards").alias("shard"), "b")
         filters = (self.filters().groupBy("batch", "shard").cogroup(placed.groupBy("batch", "shard"))
-                   .applyInPandas(thin, _FILTERS))
-        self._save(left, filters)
+                   .applyInPandas(thin, _TABLES["filters"]))
+        self._save(left, filters, {name: [] for name in _TABLES})
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """Documents of the index without the lines that a smaller doc_id holds.
@@ -245,8 +261,10 @@ class LineIndex:
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document of the corpus without the lines that an earlier one holds."""
+    """Every document of the corpus without the lines that an earlier one holds. Documents
+    arrive in batches, as they do in a growing corpus; the result does not depend on them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     index = LineIndex(spark, f"{work_root(spark)}/line_index/{uuid.uuid4().hex}")
-    index.add(docs)
+    for batch in range(BATCHES):
+        index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)) == batch))
     return index.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

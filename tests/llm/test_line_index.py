@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from shelfwise.llm import line_index as module
 from shelfwise.llm.line_index import CuckooFilter, LineIndex
 
 SCHEMA = "doc_id long, text string, drops string, a string"
@@ -55,6 +56,20 @@ def test_add_and_delete(spark, tmp_path):
     assert sorted(map(str, map(tuple, index.clean(frame(spark, docs)).collect()))) == brute(docs, docs)
 
 
+def test_batches_of_any_size_find_each_other(spark, tmp_path, monkeypatch):
+    """Filters are read: a line that none reports is taken for new, whatever the tables say."""
+    monkeypatch.setattr(module, "SHARD_LINES", 40)
+    rng = random.Random(9)
+    docs = [(i, "\n".join(f"line of text {rng.randrange(900)}" for _ in range(rng.randrange(9)))) for i in range(260)]
+    index = LineIndex(spark, str(tmp_path / "lines"))
+    for part in (docs[:3], docs[3:200], docs[200:210], docs[210:]):
+        index.add(frame(spark, part))
+    assert {r.shards for r in index.filters().collect()} >= {1, 16}
+    assert index.filters().count() > 16 and index.holders().groupBy("a", "b").agg({"batch": "count"}).count() == index.counts().count()
+    assert index.holders().select("a", "b", "batch").distinct().count() == index.counts().count()  # one batch per line
+    assert sorted(map(str, map(tuple, index.clean(frame(spark, docs)).collect()))) == brute(docs, docs)
+
+
 def test_empty_table(spark, tmp_path):
     index = LineIndex(spark, str(tmp_path / "none"))
     index.add(frame(spark, []))
