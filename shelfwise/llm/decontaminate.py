@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.textbytes import ALPHANUMERIC, LOWER, find_words, text_slices, windows
+from shelfwise.llm.textbytes import ALPHANUMERIC, LOWER, find_words, release_memory, text_slices, windows
 from shelfwise.session import checkpointed
 
 WINDOW_WORDS = 10
@@ -222,6 +222,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
                         whole[i] = text
                     batch = batch.set_column(at, batch.schema.field(at), pa.array(whole, batch.schema.field(at).type))
                 yield batch
+            release_memory()
 
         docs = (checkpointed(docs) if part else docs).mapInArrow(clean, schema)
     return docs

@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import sized
-from shelfwise.llm.textbytes import mix, text_slices
+from shelfwise.llm.textbytes import mix, release_memory, text_slices
 from shelfwise.session import checkpointed
 
 UNKNOWN = "und"
@@ -197,6 +197,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, column: str = "la
             found = pa.StructArray.from_arrays(
                 [pa.array(named, pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(foreign)], fields=list(kind))
             yield pa.RecordBatch.from_arrays([*columns, found], names=schema.names)
+        release_memory()
 
     return docs.select("*", F.col("text").rlike(r"\p{L}").alias("__letters")).mapInArrow(predict, schema)
 

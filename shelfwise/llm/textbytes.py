@@ -61,6 +61,12 @@ class _Powers:
         return cls.up, cls.down
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of past batches. Spark reuses a worker for later tasks,
+    whose memory would come on top."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES
                 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows of about ``max_bytes`` bytes.

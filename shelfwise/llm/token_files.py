@@ -24,6 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfwise.llm import simple8b
+from shelfwise.llm.textbytes import release_memory
 from shelfwise.llm.tokenizing import encoder, tokenizer_file
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import write_version
@@ -88,6 +89,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     doc_ids, lengths, ids, held, number = [], [], [], 0, number + 1
         if doc_ids:
             yield flush()
+        release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.length("text"), F.xxhash64("text"))
