@@ -2,13 +2,17 @@
 
 Each tree splits the vectors again and again at a quantile of a random
 projection. Vectors close to a split go to both sides, so that near neighbours
-rarely part, and several trees make up for those that do. A node that a split
+rarely part, and several trees make up for those that do. Of the leaves that this
+leads a vector to, it enters the few with the closest splits on the way, so that its
+copies do not grow with the depth of the trees. A node that a split
 would mostly copy to both sides, such as a tight cluster, stays whole. Vectors are
 compared exactly, in double precision, with all others in their leaves; a large
 leaf is compared as pairs of blocks.
 
 The cuts come from a bounded sample; every vector is sorted into every tree.
-Equal vectors are compared once. What a leaf reports grows with its vectors, not
+Equal vectors are compared once. Vectors within half the linking angle of a common
+centre are all linked, so the members of large crowds around a centre are counted and
+only compared with vectors outside their crowd. What a leaf reports grows with its vectors, not
 with its pairs: a count of links per vector and its smallest linked relative.
 """
 
@@ -21,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components, sized
@@ -37,6 +42,10 @@ QUANTILES, MOST_LEFT = np.arange(1, 8) / 8, 0.9
 BLOCK_VECTORS = 3000
 #: Width of the overlap, in standard deviations of the projected distance of a linked pair.
 OVERLAP = 0.5
+#: Most leaves of one tree that a vector enters.
+TREE_COPIES = 3
+#: Sampled vectors tried as centres of crowds, and the least share of the sample that makes a crowd.
+CENTRES_TRIED, CROWD_SHARE = 512, 0.01
 
 
 def _cut(at: np.ndarray, overlap: float) -> float:
@@ -52,10 +61,56 @@ def _cut(at: np.ndarray, overlap: float) -> float:
     return float(cuts[left.argmin()]) if left.min() <= MOST_LEFT else math.inf
 
 
-def _split(row: np.ndarray, path: np.ndarray, away: np.ndarray, overlap: float) -> tuple[np.ndarray, np.ndarray]:
-    """``row`` and ``path`` one level deeper; rows within ``overlap`` of the cut go both ways."""
-    low, high = away <= overlap, away > -overlap
-    return np.concatenate((row[low], row[high])), np.concatenate((path[low] * 2, path[high] * 2 + 1))
+def crowd_centres(sample: np.ndarray, similarity: float) -> np.ndarray:
+    """Centres with many of ``sample`` within half the linking angle, largest crowd first."""
+    tried = sample[:CENTRES_TRIED]
+    near = tried @ sample.T >= half_angle(similarity)
+    chosen = []
+    while len(tried):
+        sizes = near.sum(axis=1)
+        best = int(sizes.argmax())
+        if sizes[best] < max(2, CROWD_SHARE * len(sample)):
+            break
+        chosen.append(best)
+        near &= ~near[best]
+    return tried[chosen]
+
+
+def half_angle(similarity: float) -> float:
+    """Cosine of half the angle whose cosine is ``similarity``, a little more for rounding."""
+    return math.sqrt((1 + similarity) / 2) + 1e-9
+
+
+@dataclass
+class _Routes:
+    """The ways of vectors down one tree."""
+
+    row: np.ndarray
+    path: np.ndarray
+    strayed: np.ndarray  # squared distances to the splits whose far side was taken, summed
+
+    @classmethod
+    def start(cls, n: int) -> _Routes:
+        return cls(np.arange(n), np.zeros(n, dtype=np.int64), np.zeros(n))
+
+    def take(self, at: np.ndarray) -> _Routes:
+        return _Routes(self.row[at], self.path[at], self.strayed[at])
+
+    def split(self, away: np.ndarray, overlap: float) -> _Routes:
+        """One level deeper; vectors within ``overlap`` of the cut go both ways, as long
+        as this is among their :data:`TREE_COPIES` straightest ways."""
+        low, high = away <= overlap, away > -overlap
+        below, above = (self.strayed + np.square(np.where(far, away, 0)) for far in (away > 0, away <= 0))
+        found = _Routes(np.concatenate((self.row[low], self.row[high])),
+                        np.concatenate((self.path[low] * 2, self.path[high] * 2 + 1)),
+                        np.concatenate((below[low], above[high])))
+        many = np.bincount(found.row) > TREE_COPIES
+        if not many.any():
+            return found
+        order = np.lexsort((found.path, found.strayed, found.row))
+        row = found.row[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        return found.take(order[place < TREE_COPIES])
 
 
 @dataclass
@@ -65,6 +120,8 @@ class Forest:
     directions: np.ndarray  # trees x levels x dimensions
     cuts: list[list[np.ndarray]]  # by tree and level; deeper levels reuse the last prefix
     overlap: float
+    centres: np.ndarray  # of crowds
+    within: float  # least cosine of a crowd's members to its centre
 
     @classmethod
     def fit(cls, sample: np.ndarray, levels: int, similarity: float, seed: int = 0) -> Forest:
@@ -75,30 +132,36 @@ class Forest:
         known = max(0, int(math.log2(max(len(sample), 1) / CUT_VECTORS))) if len(sample) > CUT_VECTORS else 0
         of_trees = []
         for tree in directions:
-            row, path, of_tree = np.arange(len(sample)), np.zeros(len(sample), dtype=np.int64), []
+            routes, of_tree = _Routes.start(len(sample)), []
             projected = sample @ tree.T
             for level in range(levels):
-                order = np.argsort(path, kind="stable")
-                row, path = row[order], path[order]
-                at = projected[row, level]
-                edges = np.searchsorted(path, np.arange(1, 1 << min(level, known)))
+                routes = routes.take(np.argsort(routes.path, kind="stable"))
+                at = projected[routes.row, level]
+                edges = np.searchsorted(routes.path, np.arange(1, 1 << min(level, known)))
                 of_tree.append(np.array([_cut(own, overlap) for own in np.split(at, edges)]))
                 if level < known:
-                    row, path = _split(row, path, at - of_tree[-1][path], overlap)
+                    routes = routes.split(at - of_tree[-1][routes.path], overlap)
             of_trees.append(of_tree)
-        return cls(directions, of_trees, overlap)
+        return cls(directions, of_trees, overlap, crowd_centres(sample, similarity), half_angle(similarity))
+
+    def crowds(self, vectors: np.ndarray) -> np.ndarray:
+        """Number of every vector's crowd, -1 for those outside."""
+        if not len(self.centres):
+            return np.full(len(vectors), -1)
+        cosine = vectors @ self.centres.T
+        return np.where(cosine.max(axis=1) >= self.within, cosine.argmax(axis=1), -1)
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(row, leaf)`` of every leaf that each vector belongs to."""
         rows, codes = [], []
         for tree, (directions, of_tree) in enumerate(zip(self.directions, self.cuts)):
-            row, path = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
+            routes = _Routes.start(len(vectors))
             at = vectors @ directions.T
             for level, cuts in enumerate(of_tree):
-                prefix = path >> max(0, level - (len(cuts) - 1).bit_length())
-                row, path = _split(row, path, at[row, level] - cuts[prefix], self.overlap)
-            rows.append(row)
-            codes.append(path * TREES + tree)
+                prefix = routes.path >> max(0, level - (len(cuts) - 1).bit_length())
+                routes = routes.split(at[routes.row, level] - cuts[prefix], self.overlap)
+            rows.append(routes.row)
+            codes.append(routes.path * TREES + tree)
         return np.concatenate(rows), np.concatenate(codes)
 
 
@@ -141,7 +204,8 @@ def vector_duplicates(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
     component and is kept.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"))
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = rows.where(F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0) & ~bad)
     classes = checkpointed(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
@@ -160,21 +224,28 @@ def vector_duplicates(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
             lengths = np.diff(batch.column(2).offsets.to_numpy())
             for n in np.unique(lengths).tolist():
                 own = batch.filter(pa.array(lengths == n))
-                row, leaf = shared.value[n].leaves(_matrix(own.column(2)))
+                unit = _matrix(own.column(2))
+                row, leaf = shared.value[n].leaves(unit)
                 order = np.lexsort((leaf, row))
                 row, leaf = row[order], leaf[order]
                 edges = np.searchsorted(row, np.arange(own.num_rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.ListArray.from_arrays(pa.array(edges), pa.array(leaf))],
-                    names=["node", "copies", "embedding", "leaves"])
+                    [*own.columns, pa.ListArray.from_arrays(pa.array(edges), pa.array(leaf)), pa.array(shared.value[n].crowds(unit))],
+                    names=["node", "copies", "embedding", "leaves", "crowd"])
 
     placed = checkpointed(classes.select("node", "copies", "embedding").mapInArrow(
-        route, "node long, copies long, embedding array<double>, leaves array<long>"))
+        route, f"node long, copies long, embedding {kind}, leaves array<long>, crowd long"))
     inside = placed.select("*", F.explode("leaves").alias("leaf"), F.size("embedding").alias("dimensions"))
-    blocks = checkpointed(inside.groupBy("leaf", "dimensions").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks")))
-    dealt = (inside.join(sized(blocks), ["leaf", "dimensions"])
-             .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Each crowd in a leaf has blocks of its own, which are not compared with each other.
+    leaf = W.partitionBy("leaf", "dimensions")  # a row for each crowd at most
+    blocks = checkpointed(
+        inside.groupBy("leaf", "dimensions", "crowd").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
+        .withColumn("end", F.sum("blocks").over(leaf.orderBy("crowd"))).withColumn("last", F.max("end").over(leaf) - 1))
+    start = F.col("end") - F.col("blocks")
+    apart = lambda block: (F.col("crowd") < 0) | (block < start) | (block >= F.col("end"))
+    dealt = (inside.join(sized(blocks), ["leaf", "dimensions", "crowd"])
+             .withColumn("own", start + F.pmod(F.xxhash64("node"), "blocks"))
+             .withColumn("other", F.explode(F.filter(F.sequence(F.lit(0).cast("long"), "last"), apart)))
              .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")))
 
     def compare(group: pa.Table) -> pa.Table:
@@ -203,6 +274,11 @@ def vector_duplicates(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
 
     found = checkpointed(dealt.select("node", "copies", "embedding", "leaves", "leaf", "dimensions", "own", "first", "second")
                          .groupBy("leaf", "dimensions", "first", "second").applyInArrow(compare, "node long, linked long, root long"))
+    members = placed.where("crowd >= 0").select("node", "copies", F.size("embedding").alias("dimensions"), "crowd")
+    crowds = members.groupBy("dimensions", "crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("all"))
+    inner = members.join(F.broadcast(crowds), ["dimensions", "crowd"]).select(  # at most 1 / CROWD_SHARE crowds per length
+        "node", (F.col("all") - F.col("copies")).alias("linked"), "root")
+    found = checkpointed(found.unionAll(inner))
     counts = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = connected_components(found.select("node", "root").distinct())
     summary = checkpointed(classes.join(counts, "node", "left").join(groups, "node", "left").select(

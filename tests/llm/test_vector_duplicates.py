@@ -80,6 +80,35 @@ def test_near_copies_are_not_copied_down_every_branch():
     assert np.unique(leaf, return_counts=True)[1].max() <= 2 * near
 
 
+def test_copies_do_not_grow_with_the_depth_of_the_trees():
+    vectors = np.random.default_rng(5).normal(size=(20_000, 32))
+    vectors[10_000:12_000] = vectors[:2000] + 0.25 * vectors[10_000:12_000]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = np.flatnonzero((vectors[:2000] * vectors[10_000:12_000]).sum(axis=1) >= 0.9)
+    for levels in (5, 9):
+        row, leaf = module.Forest.fit(vectors, levels, 0.9).leaves(vectors)
+        assert np.bincount(row).max() <= module.TREES * module.TREE_COPIES
+        own = np.split(leaf[np.argsort(row, kind="stable")], np.cumsum(np.bincount(row))[:-1])
+        assert np.mean([len(np.intersect1d(own[i], own[i + 10_000])) > 0 for i in linked]) >= 0.99
+
+
+@pytest.mark.parametrize("spread", [0.1, 0.2, 0.3])
+def test_crowds_are_counted_without_comparing_their_members(spark, monkeypatch, spread):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(900, 32))
+    for a in (0, 300):
+        vectors[a:a + 300] = vectors[a] + spread * rng.normal(size=(300, 32))
+    rows = [(i, v.astype(np.float32).tolist()) for i, v in enumerate(vectors)]
+    if spread == 0.1:
+        def outside(leaf, first, second, unit, *rest):
+            assert (unit[first] @ unit[second].T >= 0.95).mean() < 0.1, "compares members of a crowd"
+            return links(leaf, first, second, unit, *rest)
+        links = module._links
+        monkeypatch.setattr(module, "_links", outside)
+    got = vector_duplicates(spark.createDataFrame([(*r, "x", None) for r in rows], SCHEMA)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == brute(rows)
+
+
 def test_a_task_gets_two_blocks_of_a_large_leaf(spark, monkeypatch):
     links = module._links
 
