@@ -3,8 +3,10 @@
 Texts are TF-IDF vectors over all words of the labelled examples, weighted by how
 well each word tells toxic texts from clean ones. The labelled examples lie in a block-max inverted index: per
 word, the best weight in each block of examples bounds what the block can reach, so
-a search reads only blocks that can still hold one of the nearest. The neighbours
-vote by cosine; they are also the evidence for a score.
+a search reads only blocks that can still hold one of the nearest. The commonest words
+occur in most blocks and rule out none; their weights lie in a matrix, which is
+multiplied with many texts at once. The neighbours vote by cosine; they are also the
+evidence for a score.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,9 @@ from shelfwise.session import checkpointed
 SAMPLE_DOCS = 3000
 NEIGHBOURS = 15
 #: Examples in a block, and the blocks that a search reads before it rules out others.
-BLOCK, FIRST_BLOCKS = 32, 8
+BLOCK, FIRST_BLOCKS = 128, 2
+#: Words whose weights are kept for every example, and the texts scored at once.
+COMMON_WORDS, TEXTS = 512, 128
 #: Weight of the overall rate among the votes.
 PRIOR_VOTES = 0.5
 _REMEMBERED = 50_000
@@ -60,7 +65,9 @@ class NearestExamples:
     toxic: np.ndarray
     plain_rate: float  # share of toxic texts among those without any word of the vocabulary
     rate: float
-    # Postings by word and example; an entry is a word's postings in one block.
+    common: np.ndarray = None  # weights by common word and example
+    common_row: np.ndarray = None  # each word's row there, -1 for other words
+    # Postings of the other words, by word and example; an entry is a word's postings in one block.
     example: np.ndarray = None
     weight: np.ndarray = None
     entry_start: np.ndarray = None
@@ -79,48 +86,68 @@ class NearestExamples:
             return
         example = np.repeat(np.arange(len(vectors)), [len(places) for places, _ in vectors])
         word = np.concatenate([places for places, _ in vectors])
+        weight = np.concatenate([self.vector(*x) for x in vectors])
+        common = np.argsort(-np.bincount(word, minlength=len(self.words)), kind="stable")[:COMMON_WORDS]
+        self.common_row = np.full(len(self.words), -1)
+        self.common_row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(vectors)))
+        row = self.common_row[word]
+        self.common[row[row >= 0], example[row >= 0]] = weight[row >= 0]
+
         order = np.lexsort((example, word))
-        example, word = example[order], word[order]
-        self.example = example.astype(np.int32)
-        self.weight = np.concatenate([self.vector(*x) for x in vectors])[order]
-        block = example // BLOCK
-        first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1])))
+        order = order[row[order] < 0]
+        self.example, self.weight, word = example[order], weight[order], word[order]
+        block = self.example // BLOCK
+        first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (block[1:] != block[:-1]))[:len(word)])
         self.entry_start = np.append(first, len(word))
         self.entry_block = block[first]
-        self.entry_best = np.maximum.reduceat(self.weight, first)
+        self.entry_best = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
         self.word_start = np.searchsorted(word[first], np.arange(len(self.words) + 1))
 
-    def nearest(self, places: np.ndarray, counts: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest cosine above 0, and their cosines."""
-        entries, lengths = _ranges(self.word_start[places], self.word_start[places + 1])
-        query, block = np.repeat(self.vector(places, counts), lengths), self.entry_block[entries]
-        bound = np.bincount(block, query * self.entry_best[entries])
+    def common_cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common words add to the cosine of every text and example."""
+        weights = np.zeros((len(texts), len(self.common)))
+        for own, (places, counts) in zip(weights, texts):
+            row = self.common_row[places]
+            own[row[row >= 0]] = self.vector(places, counts)[row >= 0]
+        return weights @ self.common
+
+    def nearest(self, places: np.ndarray, counts: np.ndarray, scores: np.ndarray, k: int = NEIGHBOURS
+                ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples with the highest cosine above 0, and their cosines.
+        ``scores`` has the text's :meth:`common_cosines`."""
+        rare = self.common_row[places] < 0
+        entries, lengths = _ranges(self.word_start[places[rare]], self.word_start[places[rare] + 1])
+        query, block = np.repeat(self.vector(places, counts)[rare], lengths), self.entry_block[entries]
+        bound = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK))
+        bound += np.bincount(block, query * self.entry_best[entries], len(bound)) + 1e-9  # more than rounding errors
         order = np.argsort(-bound, kind="stable")
-        scores, least = np.zeros(max(len(self.doc_ids), k)), 0.0
+        least = 0.0
         for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
             live = np.zeros(len(bound), dtype=bool)
             live[blocks] = bound[blocks] > least
             read = np.flatnonzero(live[block])
             postings, lengths = _ranges(self.entry_start[entries[read]], self.entry_start[entries[read] + 1])
-            scores += np.bincount(self.example[postings], np.repeat(query[read], lengths) * self.weight[postings], len(scores))
-            least = np.partition(scores, -k)[-k]
-        near = np.flatnonzero((scores >= least) & (scores > 0))
+            scores = scores + np.bincount(self.example[postings], np.repeat(query[read], lengths) * self.weight[postings], len(scores))
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        scores = scores.round(12)  # so that ties do not depend on the texts scored together
+        near = np.flatnonzero((scores >= round(least, 12)) & (scores > 0))
         near = near[np.argsort(-scores[near], kind="stable")][:k]
         return near, scores[near]
 
-    def score(self, places: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes near a text, and the doc_ids of the voters."""
-        if not len(places):
-            return self.plain_rate, []
-        key = blake2b(places.tobytes() + counts.tobytes(), digest_size=16).digest()
-        if key not in self.seen:
-            if len(self.seen) >= _REMEMBERED:
-                self.seen.clear()
-            near, cosine = self.nearest(places, counts)
-            votes = cosine * self.votes[near]
-            self.seen[key] = (float((votes @ self.toxic[near] + PRIOR_VOTES * self.rate) / (votes.sum() + PRIOR_VOTES)),
-                              self.doc_ids[near].tolist())
-        return self.seen[key]
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[int]]]:
+        """Per text, the share of toxic votes near it and the doc_ids of the voters."""
+        if len(self.seen) >= _REMEMBERED:
+            self.seen.clear()
+        keys = [blake2b(places.tobytes() + counts.tobytes(), digest_size=16).digest() for places, counts in texts]
+        fresh = {key: text for key, text in zip(keys, texts) if len(text[0]) and key not in self.seen}
+        if fresh:
+            for (key, text), scores in zip(fresh.items(), self.common_cosines(list(fresh.values()))):
+                near, cosine = self.nearest(*text, scores)
+                votes = cosine * self.votes[near]
+                self.seen[key] = (float((votes @ self.toxic[near] + PRIOR_VOTES * self.rate) / (votes.sum() + PRIOR_VOTES)),
+                                  self.doc_ids[near].tolist())
+        return [self.seen[key] if len(places) else (self.plain_rate, []) for key, (places, _) in zip(keys, texts)]
 
 
 def _word_counts(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -181,7 +208,10 @@ def learned(doc_ids: np.ndarray, toxic: np.ndarray, words: np.ndarray, counts: n
     vocabulary, place = np.unique(flat, return_inverse=True)
     with_word = [np.bincount(place[np.repeat(toxic, lengths) == c], minlength=len(vocabulary)) for c in (0, 1)]
     weights = word_weights(with_word[1], with_word[0], max(n[1], 1), max(n[0], 1))
-    vectors = [(p[weights[p] > 0], c[weights[p] > 0]) for p, c in zip(np.split(place, np.cumsum(lengths)[:-1]), counts)]
+    telling = weights > 0
+    number = np.cumsum(telling) - 1
+    vectors = [(number[p[telling[p]]], c[telling[p]]) for p, c in zip(np.split(place, np.cumsum(lengths)[:-1]), counts)]
+    vocabulary, weights = vocabulary[telling], weights[telling]
     stands_for = np.array([totals.get(c, 0) / max(n[c], 1) for c in (0, 1)])
     votes = stands_for[toxic]
     share = lambda own: float(votes[own] @ toxic[own] / max(votes[own].sum(), 1e-9))
@@ -207,7 +237,9 @@ def score_toxicity(docs: DataFrame, model: NearestExamples) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(*x) for x in _word_counts(batch.column(1), shared.value.words)]
+            texts, found = _word_counts(batch.column(1), shared.value.words), []
+            while some := list(islice(texts, TEXTS)):
+                found += shared.value.score(some)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
                 names=["doc_id", "score", "evidence"])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
+from shelfwise.llm import toxicity as module
 from shelfwise.llm.toxicity import NearestExamples, document_toxicity, fit_nearest_examples, score_toxicity
 
 DOCS = "doc_id long, text string, score string, toxic string"
@@ -21,7 +23,19 @@ def test_held_out_accuracy(spark):
     assert found[toxic].mean() >= 0.9 and found[~toxic].mean() <= 0.01
 
 
-def test_search_equals_comparing_all():
+def test_scores_are_calibrated(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    rows = [r for r in document_toxicity(spark, folder).collect() if r.held_out and truth.get(r.doc_id) in (0, 1)]
+    score, toxic = np.array([r.score for r in rows]), np.array([truth[r.doc_id] for r in rows])
+    group = np.minimum((score * 5).astype(int), 4)
+    gap = [abs(score[group == g].mean() - toxic[group == g].mean()) * (group == g).mean() for g in np.unique(group)]
+    assert sum(gap) <= 0.05 and np.mean((score - toxic) ** 2) <= 0.02
+
+
+@pytest.mark.parametrize("common", [0, 10, 512])
+def test_search_equals_comparing_all(monkeypatch, common):
+    monkeypatch.setattr(module, "COMMON_WORDS", common)
     rng = np.random.default_rng(6)
     idf = rng.uniform(1, 5, 40)
     vectors = []
@@ -34,7 +48,7 @@ def test_search_equals_comparing_all():
     for row, (places, counts) in zip(dense, vectors):
         row[places] = model.vector(places, counts)
     for query in vectors[::20]:
-        _, got = model.nearest(*query)
+        _, got = model.nearest(*query, model.common_cosines([query])[0])
         want = np.sort(dense[:, query[0]] @ model.vector(*query))[::-1][:15]
         assert np.allclose(got, want[want > 0])
 
@@ -63,3 +77,5 @@ def test_odd_rows(spark):
     none = docs.limit(0)
     assert score_toxicity(none, fit_nearest_examples(none, labels.limit(0))).count() == 0
     assert score_toxicity(docs, fit_nearest_examples(docs, labels.limit(0))).count() == len(texts)
+    both = spark.createDataFrame([(1, 0), (1, 1)], "doc_id long, toxic int")  # no word tells the classes apart
+    assert {r.score for r in score_toxicity(docs, fit_nearest_examples(docs, both)).collect()} == {0.5}
