@@ -10,7 +10,7 @@ has nothing rarer. Each pair found is then measured.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,34 +110,38 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     ``text`` (not NULL) in each row."""
     shared = texts.sparkSession.sparkContext.broadcast(_piece_frequencies(texts))
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, hashes, places, filed = [], [], [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                codes = _codes(text)
-                edits = edits_allowed(len(codes))
-                if edits:
-                    size = piece_size(len(codes))
-                    own = piece_hashes(codes, size)
-                    at = np.array(rarest_pieces(shared.value[_place(own)], size, edits + 1))
-                    rows.append(np.full(len(at), row)), hashes.append(own[at]), places.append(at), filed.append(np.ones(len(at), dtype=bool))
-                for size in sorted(_lookup_sizes(len(codes))):
-                    own = piece_hashes(codes, size)
-                    at = np.arange(len(own))
-                    rows.append(np.full(len(at), row)), hashes.append(own), places.append(at), filed.append(np.zeros(len(at), dtype=bool))
-            if rows:
-                row = np.concatenate(rows)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(np.concatenate(hashes).view(np.int64)),
-                     pa.array(np.concatenate(places).astype(np.int32)), batch.column(2).take(pa.array(row)), pa.array(np.concatenate(filed))],
-                    names=["id", "piece", "place", "length", "filed"])
-
-    made = checkpointed(texts.select("id", "text", F.length("text").alias("length")).mapInArrow(
-        pieces, "id long, piece long, place int, length int, filed boolean"))
-    side = lambda name, filed: made.where("filed" if filed else "NOT filed").select("piece", *(F.col(c).alias(f"{name}_{c}") for c in ("id", "place", "length")))
+    def filed_under(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        edits = edits_allowed(len(codes))
+        if edits:
+            size = piece_size(len(codes))
+            own = piece_hashes(codes, size)
+            at = np.array(rarest_pieces(shared.value[_place(own)], size, edits + 1))
+            yield own[at], at
+
+    def looked_up(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for size in sorted(_lookup_sizes(len(codes))):
+            own = piece_hashes(codes, size)
+            yield own, np.arange(len(own))
+
+    def side(name: str, chosen: Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(row, *f) for row, text in enumerate(batch.column(1).to_pylist()) for f in chosen(_codes(text))]
+                if found:
+                    row = pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate([f[1] for f in found]).view(np.int64)), batch.column(0).take(row),
+                         pa.array(np.concatenate([f[2] for f in found]).astype(np.int32)), batch.column(2).take(row)],
+                        names=["piece", f"{name}_id", f"{name}_place", f"{name}_length"])
+
+        return texts.select("id", "text", F.length("text").alias("length")).mapInArrow(
+            pieces, f"piece long, {name}_id long, {name}_place int, {name}_length int")
+
     near = """a_id != b_id AND a_length >= b_length AND a_length - b_length <= a_length div 10
               AND abs(a_place - b_place) <= a_length div 10"""
-    pairs = side("a", True).join(side("b", False), "piece").where(near).select("a_id", "b_id").distinct()
+    # A text has many pieces, which Spark's size estimate does not know: without the hint it
+    # would take them for a small table and send all of them through the driver.
+    pairs = side("a", filed_under).join(side("b", looked_up).hint("merge"), "piece").where(near).select("a_id", "b_id").distinct()
     text = lambda name: texts.select(F.col("id").alias(f"{name}_id"), F.col("text").alias(f"{name}_text"))
     return (pairs.join(text("a"), "a_id").join(text("b"), "b_id")
             .where("levenshtein(a_text, b_text, cast(length(a_text) div 10 as int)) >= 0")

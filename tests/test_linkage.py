@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.linkage import link_records, rarest_pieces
+from shelfwise.operators.linkage import link_records, rarest_pieces, similar_texts
 from shelfwise.plans.listings import catalog_record_linkage
 
 
@@ -65,6 +65,14 @@ def test_odd_titles(spark):
     assert link_records(spark.createDataFrame([], "k long, t string"), "k", "t").count() == 0
 
 
+def test_pieces_are_never_broadcast(spark):
+    """All pieces of all texts are far more than the texts, however small those are."""
+    texts = spark.createDataFrame([(1, "a red tea cup"), (2, "a red tea cap")], "id long, text string")
+    plan = similar_texts(texts)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "piece" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_pieces_are_the_cheapest_that_fit():
     rng = np.random.default_rng(1)
     for _ in range(200):
