@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfwise.session import checkpointed
+
 
 def rank_within_group(df: DataFrame, group: str, value: str, bucket_bits: int = 11) -> DataFrame:
     """Add ``n_in_group`` and ``rank_pos`` (1 + rows of the group with a strictly
@@ -41,3 +43,19 @@ def rank_within_group(df: DataFrame, group: str, value: str, bucket_bits: int =
         (F.col("_before_bucket") + F.col("_before_value") + 1).alias("rank_pos"),
     )
     return df.join(positions, [group, value], "inner")
+
+
+def numbered_in_order(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """``df`` with gapless numbers from 0 by ascending ``order`` in the int column ``name``.
+
+    Rows are sorted across partitions and numbered within them; the partitions' sizes
+    (one row each) then give every partition its first number.
+    """
+    rows = checkpointed(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    rows = rows.withColumn("_part", F.shiftright("_at", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    within = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(starts), "_part").select(
+        *df.columns, (F.col("_start") + within).cast("int").alias(name))

@@ -55,6 +55,13 @@ def test_sets_of_every_size(spark):
     check(frequent_rules(spark.createDataFrame(rows, "b string, i string"), "b", "i", 10).collect(), want)
 
 
+def test_a_basket_of_thousands_of_items(spark):
+    """One basket holds all items, and each couple of neighbours has one of its own."""
+    rows = [("all", f"p{i}") for i in range(12000)] + [(f"r{i // 2}", f"p{i}") for i in range(12000)]
+    got = {(*r.antecedent, r.consequent): r.n_together for r in frequent_rules(spark.createDataFrame(rows, "b string, i string"), "b", "i", 2).collect()}
+    assert got == {(f"p{i}", f"p{i ^ 1}"): 2 for i in range(12000)}
+
+
 def test_too_few_baskets(spark):
     for rows in ([], [("a", "x"), ("a", "y")]):
         assert frequent_rules(spark.createDataFrame(rows, "b string, i string"), "b", "i", 2).count() == 0
