@@ -9,7 +9,9 @@ from collections import Counter
 
 import pytest
 
+from shelfwise.operators.text_search import build_text_index, search_texts
 from shelfwise.plans.text import review_text_search
+from shelfwise.sources.sinks import latest_version
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -31,3 +33,12 @@ def test_equals_scoring_all_reviews(spark, folder):
         want += [(s.search_id, rank, *h[1:4], pytest.approx(-h[0], abs=2e-6)) for rank, h in enumerate(sorted(hits)[:10], 1)]
     assert len(want) > 50
     assert sorted(map(tuple, review_text_search(spark, data_dir).collect())) == sorted(want, key=lambda r: r[:2])
+
+
+def test_texts_with_a_word_share_rows_of_the_index(spark, tmp_path):
+    texts = spark.range(2000).selectExpr("id", "'red cup' AS text")
+    build_text_index(texts, ["id"], "text", str(tmp_path))
+    saved = spark.read.parquet(latest_version(spark, f"{tmp_path}/postings"))
+    assert sum(len(r.texts) for r in saved.collect()) == 4000 and saved.count() < 100
+    found = search_texts(spark, str(tmp_path), spark.createDataFrame([(7, "cup")], "search_id long, words string"), ["id"]).collect()
+    assert [(r.search_id, r["rank"], r.id) for r in found] == [(7, i + 1, i) for i in range(10)]
