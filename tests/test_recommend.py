@@ -8,6 +8,7 @@ import pytest
 
 from shelfwise.operators import recommend, relations
 from shelfwise.plans import recommend as jobs
+from shelfwise.session import session_settings
 
 
 def _core(pairs: set, k: int) -> set:
@@ -80,6 +81,24 @@ def test_recommendations_match_brute_force(spark, monkeypatch, part):
     assert {tuple(r) for r in recommend.recommended(review, similar).collect()} == want
 
 
+def test_reviewed_products_are_shuffled_once_for_both_uses(spark):
+    """Similar products are found from them, and then brought to the reviewers through them."""
+    review = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "y"), ("c", "y"), ("c", "z")], "reviewerID string, asin string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = recommend.recommended(review, recommend.co_reviewed(review))
+        assert {r["reviewerID"] for r in found.collect()} == {"a", "b", "c"}
+    assert "ReusedExchange [reviewerID" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_missing_reviewers_and_products_make_no_couples(spark):
+    """All reviews without a reviewer still count as one reviewer of each of their products."""
+    rows = [("a", "x"), ("a", "y"), ("a", "x"), ("a", None), (None, "x"), (None, "x"), (None, "z"), (None, None)]
+    review = spark.createDataFrame(rows, "reviewerID string, asin string")
+    similar = recommend.co_reviewed(review)
+    assert {tuple(r) for r in similar.collect()} == {("x", 1, "y", 1, 0.5), ("y", 1, "x", 1, 0.5)}
+    assert {tuple(r) for r in recommend.recommended(review, similar).collect()} == {(None, 1, "y", 0.5)}
+
+
 def test_candidates_are_added_up_before_any_shuffle_of_them(spark):
     review = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "y")], "reviewerID string, asin string")
     similar = spark.createDataFrame([("x", "y", 0.5), ("y", "x", 0.5)], "asin string, similar_asin string, similarity double")
