@@ -22,30 +22,40 @@ GAP_DAYS = 3
 LEAST_REVIEWERS, TIMES_USUAL = 3, 3
 
 
+def _per_day(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("asin", "day").agg(F.sum("n_reviews").alias("n_reviews"), F.count("reviewerID").alias("n_visits"))
+
+
 def bursts(visits: DataFrame) -> DataFrame:
     """Bursts among ``visits`` (``asin``, ``day``, ``reviewerID``, ``n_reviews``), one row
     per product, day and reviewer.
 
     Windows see one row per day of a product, however many reviews it has, and reviewers
-    are counted only for runs that are dense enough.
+    are counted only for runs that are dense enough and have enough visits. Visits are
+    grouped and joined by product and day, so those of a popular product stay spread out.
     """
-    days = visits.groupBy("asin", "day").agg(F.sum("n_reviews").alias("n_reviews"))
+    visits = visits.where(F.col("asin").isNotNull())
+    dated, undated = visits.where(F.col("day").isNotNull()), visits.where(F.col("day").isNull())
+    # Undated reviews count among the product's usual ones, but are in no run.
+    days = _per_day(dated).unionByName(_per_day(undated))
     by_day = W.partitionBy("asin").orderBy("day")
     starts = F.coalesce(F.date_diff("day", F.lag("day").over(by_day)) > GAP_DAYS, F.lit(True))
     runs = (days.withColumn("start", F.when(starts, F.col("day")))
             .withColumn("first_day", F.max("start").over(by_day))
-            .groupBy("asin", "first_day").agg(F.max("day").alias("last_day"), F.sum("n_reviews").alias("n_reviews")))
+            .groupBy("asin", "first_day").agg(
+                F.max("day").alias("last_day"), F.sum("n_reviews").alias("n_reviews"), F.sum("n_visits").alias("n_visits")))
     of_asin = W.partitionBy("asin")
     length = F.date_diff("last_day", "first_day") + 1
     span = F.date_diff(F.max("last_day").over(of_asin), F.min("first_day").over(of_asin)) + 1
     # Whole numbers, so that a run of exactly the limit counts.
     dense = (runs.withColumn("here", F.col("n_reviews") * span).withColumn("usual", F.sum("n_reviews").over(of_asin) * length)
-             .where(F.col("here") >= TIMES_USUAL * F.col("usual")))
-    inside = F.expr("v.asin = d.asin AND v.day BETWEEN d.first_day AND d.last_day")
-    reviewers = (visits.alias("v").join(dense.alias("d"), inside).groupBy("d.asin", "first_day")
-                 .agg(F.count_distinct("reviewerID").alias("n_reviewers")).where(F.col("n_reviewers") >= LEAST_REVIEWERS))
-    return dense.join(reviewers, ["asin", "first_day"]).select(
-        "asin", "first_day", "last_day", "n_reviews", "n_reviewers", (F.col("here") / F.col("usual")).alias("times_usual"))
+             .where((F.col("here") >= TIMES_USUAL * F.col("usual")) & (F.col("n_visits") >= LEAST_REVIEWERS)))
+    dense_days = dense.select("asin", "first_day", "last_day", (F.col("here") / F.col("usual")).alias("times_usual"),
+                              F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    return (dated.join(dense_days, ["asin", "day"]).groupBy("asin", "first_day", "last_day", "times_usual")
+            .agg(F.sum("n_reviews").alias("n_reviews"), F.count_distinct("reviewerID").alias("n_reviewers"))
+            .where(F.col("n_reviewers") >= LEAST_REVIEWERS)
+            .select("asin", "first_day", "last_day", "n_reviews", "n_reviewers", "times_usual"))
 
 
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
         run_upserting_aggregate(visits, folder, "review_bursts")
     schema = "visit struct<asin:string,day:date,reviewerID:string>, n_reviews bigint"
     compact(spark, folder, "visit", schema)
-    return bursts(current_table(spark, folder, "visit", schema).select("visit.*", "n_reviews"))
+    return bursts(current_table(spark, folder, "visit", schema, near=("asin", "day")))
 
 
 REVIEW_BURSTS_SQL = """

@@ -85,7 +85,7 @@ def _snapshot(spark: SparkSession, folder: str) -> tuple[int, str | None]:
     return int(latest.rsplit("version=", 1)[1]), latest
 
 
-def _current_rows(spark: SparkSession, folder: str, key: str, schema: str):
+def _current_rows(spark: SparkSession, folder: str, key: str, near: tuple[str, ...] = ()):
     covered, snap = _snapshot(spark, folder)
     later = [f for n, f in numbered_dirs(spark, f"{folder}/updates", "epoch") if n > covered]
     paths = [p for p in (committed_attempt(spark, f) for f in later) if p is not None]
@@ -100,18 +100,27 @@ def _current_rows(spark: SparkSession, folder: str, key: str, schema: str):
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    cols = [c for c in rows.columns if c != "epoch"]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols, "epoch"), F.col("epoch")).alias("_r"))
+    values = [c for c in rows.columns if c not in (key, "epoch")]
+    keys = [key]
+    if near:
+        keys = rows.select(f"{key}.*").columns
+        rows = rows.select(f"{key}.*", *values, "epoch").repartition(*near)
+    latest = rows.groupBy(*keys).agg(*(F.max_by(c, "epoch").alias(c) for c in values), F.max("epoch").alias("epoch"))
     last = max([_epoch_of(p) for p in paths], default=covered)
-    return latest.select("_r.*"), last, len(paths)
+    return latest, last, len(paths)
 
 
-def current_table(spark: SparkSession, folder: str, key: str, schema: str) -> DataFrame:
+def current_table(spark: SparkSession, folder: str, key: str, schema: str, near: tuple[str, ...] = ()) -> DataFrame:
     """The newest logged row of every key: the latest snapshot overlaid with the
-    batches logged after it."""
-    rows, _, _ = _current_rows(spark, folder, key, schema)
+    batches logged after it.
+
+    With ``near``, some fields of a struct ``key``, the fields of the key become columns,
+    and rows that agree in ``near`` are in one partition: grouping or joining by these
+    fields needs no further shuffle."""
+    rows, _, _ = _current_rows(spark, folder, key, near)
     if rows is None:
-        return spark.createDataFrame([], schema)
+        empty = spark.createDataFrame([], schema)
+        return empty.select(f"{key}.*", *(c for c in empty.columns if c != key)) if near else empty
     return rows.drop("epoch")
 
 
@@ -119,7 +128,7 @@ def compact(spark: SparkSession, folder: str, key: str, schema: str, every: int
     """Write a new snapshot once ``every`` batches were logged after the last one,
     so reading the current table does not grow with the life of the stream.
     Older snapshots and log folders stay in place; readers skip them."""
-    rows, last, pending = _current_rows(spark, folder, key, schema)
+    rows, last, pending = _current_rows(spark, folder, key)
     if rows is None or pending < every:
         return
     target = f"{folder}/snapshot/version={last}"
