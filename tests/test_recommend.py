@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -81,15 +83,21 @@ def test_recommendations_match_brute_force(spark, monkeypatch, part):
     assert {tuple(r) for r in recommend.recommended(review, similar).collect()} == want
 
 
-def test_reviewed_products_are_shuffled_once_for_both_uses(spark):
+def test_reviewed_products_are_shuffled_once_for_both_uses(spark, sf0001):
     """Similar products are found from them, and then brought to the reviewers through them."""
-    review = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "y"), ("c", "y"), ("c", "z")], "reviewerID string, asin string")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = recommend.recommended(review, recommend.co_reviewed(review))
-        assert {r["reviewerID"] for r in found.collect()} == {"a", "b", "c"}
+        found = jobs.reviewer_recommendations(spark, sf0001)
+        assert found.collect()
     assert "ReusedExchange [reviewerID" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_similar_products_need_no_shuffle_to_drop_repeated_reviews(spark):
+    review = spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), ("b", "y")], "reviewerID string, asin string")
+    similar = recommend.co_reviewed(review)
+    assert not re.search(r"hashpartitioning\(reviewerID#\d+, asin", similar._jdf.queryExecution().executedPlan().toString())
+    assert {tuple(r) for r in similar.collect()} == {("x", 1, "y", 1, 0.5), ("y", 1, "x", 1, 0.5)}
+
+
 def test_missing_reviewers_and_products_make_no_couples(spark):
     """All reviews without a reviewer still count as one reviewer of each of their products."""
     rows = [("a", "x"), ("a", "y"), ("a", "x"), ("a", None), (None, "x"), (None, "x"), (None, "z"), (None, None)]
